@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     return prepare(spark)
@@ -38,24 +39,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs stage intermediate tables and write their outputs below it, so an
-    executor lost mid-job never takes a needed file with it.
+    executor lost mid-job never takes a needed file with it. When the session
+    names no checkpoint folder, one is made below the SQL warehouse folder
+    (shared storage on a cluster) and set as the checkpoint folder.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        base = f"{warehouse}/fxpulse-checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/fxpulse-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default_dir: str) -> None:
-    """Use ``default_dir`` as the checkpoint folder only when none is set."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or default_dir)
