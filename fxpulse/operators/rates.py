@@ -138,15 +138,20 @@ def _entries(landed: DataFrame, key_prefix: str) -> DataFrame:
 
 
 def _amount_check(value: Column, missing: Column) -> tuple[Column, Column]:
-    """(decimal amount, reject reason) for a number or numeric-text variant."""
+    """(decimal(18,6) amount, reject reason) for a number or numeric-text
+    variant. The rate is rounded once, straight from the text; a wider parse
+    decides finiteness and sign."""
     numeric_kind = J.is_number(value) | J.is_string(value)
-    parsed = F.when(numeric_kind, F.trim(J.as_text(value)).try_cast("decimal(38,12)"))
+    text = F.when(numeric_kind, F.trim(J.as_text(value)))
+    exact = text.try_cast("decimal(38,18)")
+    rate = text.try_cast(PRICE)
     reason = (
         F.when(missing, F.lit("missing_value"))
-        .when(parsed.isNull(), F.lit("not_numeric"))
-        .when(parsed <= 0, F.lit("not_positive"))
+        .when(exact.isNull(), F.lit("not_numeric"))
+        .when(exact <= 0, F.lit("not_positive"))
+        .when(rate.isNull(), F.lit("not_numeric"))
     )
-    return parsed.try_cast(PRICE), reason
+    return rate, reason
 
 
 def _forex_entries(landed: DataFrame) -> DataFrame:
