@@ -311,11 +311,9 @@ def daily_rate_change(new_rows: DataFrame, typed_history: DataFrame) -> DataFram
     transformed_at, then highest id), so duplicate loads never multiply
     output rows. A null or non-positive previous rate becomes null.
     """
-    prev = latest_per_pair_and_date(typed_history).select(
-        F.col("currency_pair").alias("_pp"),
-        F.col("rate_date").alias("_pd"),
-        F.col("rate").alias("_prev"),
-    )
+    prev = typed_history.groupBy(
+        F.col("currency_pair").alias("_pp"), F.col("rate_date").alias("_pd")
+    ).agg(F.max_by("rate", F.struct("transformed_at", "id")).alias("_prev"))
     joined = new_rows.join(
         prev,
         (F.col("currency_pair") == F.col("_pp")) & (F.date_sub(F.col("rate_date"), 1) == F.col("_pd")),

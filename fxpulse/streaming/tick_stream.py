@@ -62,7 +62,8 @@ def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new:
     idx = np.arange(nb, n)
     totals = sums[idx + 1] - sums[front]
     counts = idx + 1 - front
-    means = [((2 * s + c) // (2 * c)) if c >= 2 else None for s, c in zip(totals, counts)]
+    # Exact integer means: sums may exceed 64 bits, so stay in Python ints.
+    means = [((2 * int(s) + int(c)) // (2 * int(c))) if c >= 2 else None for s, c in zip(totals, counts)]
     return means, int(front[-1]) if len(front) else 0
 
 
