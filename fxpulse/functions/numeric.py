@@ -7,7 +7,9 @@ its column becomes null rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,3 +59,14 @@ def mean_abs(value: Column) -> Column:
     v = value.cast("double")
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.coalesce(F.avg(F.when(finite, F.abs(v))), F.lit(0.0))
+
+
+def coerce_numeric(df: DataFrame, columns: Sequence[str], fill: float | None = None) -> DataFrame:
+    """Make the named columns double; unusable values become null (or
+    ``fill``). Columns the frame does not have are ignored."""
+    present = [c for c in columns if c in df.columns]
+    casts = {}
+    for c in present:
+        value = F.col(c).try_cast("double")
+        casts[c] = value if fill is None else F.coalesce(value, F.lit(float(fill)))
+    return df.withColumns(casts) if casts else df

@@ -116,14 +116,15 @@ def trailing_mean_arrival_buffer(
     base = ticks.withColumn("_arr", arr).withColumn("_ab", arrival_bucket)
 
     # first_m: earliest arrival among ticks with event time >= t_m - window.
+    # Every branch below starts after a shuffle, so Spark reuses the shuffle
+    # output instead of recomputing the input once per branch.
     spread = _with_event_buckets(base, event, window_us, bucket_seconds * MICROS)
     from_threshold = (
         Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(-window_us, Window.unboundedFollowing)
     )
     local_first = spread.withColumn("_first_local", F.min("_arr").over(from_threshold)).where(~F.col("_copy"))
     later_buckets = (
-        base.withColumn("_bucket", F.floor(micros(F.col(event)) / F.lit(bucket_seconds * MICROS)).cast("long"))
-        .groupBy(key, "_bucket")
+        local_first.groupBy(key, "_bucket")
         .agg(F.min("_arr").alias("_bucket_first"))
         .withColumn(
             "_later_first",
@@ -139,7 +140,8 @@ def trailing_mean_arrival_buffer(
         .drop("_t", "_home", "_bucket", "_copy", "_first_local", "_later_first")
     )
 
-    # j_i, running sums and counts in arrival order.
+    # j_i, running sums and counts in arrival order. Prices are positive, so a
+    # bucket's totals are the maxima of its running values.
     in_bucket = Window.partitionBy(key, "_ab").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, 0)
     p = F.col(price)
     scanned = (
@@ -149,8 +151,8 @@ def trailing_mean_arrival_buffer(
     )
     earlier = Window.partitionBy(key).orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1)
     bucket_totals = (
-        with_first.groupBy(key, "_ab")
-        .agg(F.max("_first").alias("_bj"), F.sum(p).alias("_bs"), F.count(p).alias("_bn"))
+        scanned.groupBy(key, "_ab")
+        .agg(F.max("_j_local").alias("_bj"), F.max("_s_local").alias("_bs"), F.max("_n_local").alias("_bn"))
         .select(
             key,
             "_ab",

@@ -327,8 +327,14 @@ def rolling_mean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_buffer_mean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live consumer's buffer rule computed in batch over the whole topic."""
-    rows = ticks.raw_tick_rows(_validated(spark, tables_dir), keep_arrival=True)
+    """The live consumer's buffer rule computed in batch over the whole topic.
+
+    The accepted raw ticks are staged first (they are the raw tick table), as
+    the rule makes several passes over them.
+    """
+    prepare(spark)
+    new_work_dir(spark, "staging")
+    rows = ticks.raw_tick_rows(_validated(spark, tables_dir), keep_arrival=True).checkpoint(eager=True)
     bucket = F.floor(F.unix_micros("broker_time") / F.lit(900 * 1_000_000))
     return trailing_mean_arrival_buffer(rows, ARRIVAL, bucket, window_seconds=WINDOW_SECONDS).select(
         "kafka_partition", "kafka_offset", "coin", "pair", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"

@@ -34,3 +34,30 @@ def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Scan a relational table, split into ``num_partitions`` range reads on a
+    numeric ``partition_column`` so no single task pulls the whole table.
+    Filters applied afterwards are pushed into the database's WHERE clause."""
+    prepare(spark)
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties,
+    )

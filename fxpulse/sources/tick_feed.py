@@ -35,6 +35,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value")
     doc = F.col("_doc")
+    strict = F.col("_strict")
     price = J.field(doc, "price_usd")
     well_formed = (
         text.isNotNull()
@@ -48,7 +49,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # Numbers come from the variant; a NaN or Infinity token (present only when
     # the strict parse failed) is read by the JSON reader that understands it.
     price_value = F.when(
-        J.needed_relaxing(text),
+        strict.isNull(),
         F.from_json(text, "price_usd double").getField("price_usd"),
     ).otherwise(F.try_variant_get(doc, "$.price_usd", "double"))
 
@@ -56,7 +57,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         return F.try_variant_get(doc, f"$.{name}", "string")
 
     return (
-        messages.withColumn("_doc", J.parse_json_relaxed(text))
+        messages.withColumn("_strict", F.try_parse_json(text))
+        .withColumn("_doc", F.coalesce(strict, J.parse_json_relaxed(text)))
         .withColumn("_ok", well_formed)
         .select(
             "kafka_partition",
@@ -76,8 +78,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def decode_tick_feed(feed: DataFrame) -> DataFrame:
     """One decoded row per message of a batch topic export.
 
-    Rows repeated in full (same partition and offset) are one message and are
-    collapsed before parsing; a value redelivered at another offset is a
-    message of its own.
+    Rows repeated in full (same partition and offset) are one message; a value
+    redelivered at another offset is a message of its own. Copies are
+    collapsed after parsing: the shuffle then moves compact typed fields, not
+    raw message text, and it bounds the parse expressions so later filters
+    cannot pull them into several operators.
     """
     return decode_messages(feed.dropDuplicates(MESSAGE_ID))

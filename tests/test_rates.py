@@ -178,3 +178,11 @@ def test_dedupe_and_duplicate_audit(spark):
     assert kept[("EUR/USD", D("2024-01-16"))] == Decimal("1.300000")
     audit = rates.duplicate_rate_audit(typed).collect()
     assert [(r.rows, r.distinct_rates) for r in audit] == [(2, 2)]
+
+
+def test_coerce_numeric_ignores_absent_columns(spark):
+    from fxpulse.functions.numeric import coerce_numeric
+
+    df = spark.createDataFrame([("1.5", "x"), ("abc", None)], "a string, b string")
+    out = coerce_numeric(df, ["a", "missing"], fill=0).collect()
+    assert [r.a for r in out] == [1.5, 0.0] and [r.b for r in out] == ["x", None]
