@@ -33,16 +33,26 @@ def health_counters(
     """
     since = _since(as_of, minutes)
     today = F.lit(as_instant(as_of).date())
-    raw_agg = raw.agg(F.count_if(F.col("ingested_at") >= since).alias("n"), F.max("ingested_at").alias("t"))
-    enr_agg = enriched.agg(F.count_if(F.col("processed_at") >= since).alias("n"), F.max("processed_at").alias("t"))
-    rate_agg = rates.agg(F.max("rate_date").alias("d"), F.count_if(F.col("rate_date") == today).alias("n"))
-    return spark.range(1).select(
-        raw_agg.select("n").scalar().alias("raw_rows_5m"),
-        raw_agg.select("t").scalar().alias("latest_raw_time"),
-        enr_agg.select("n").scalar().alias("enriched_rows_5m"),
-        enr_agg.select("t").scalar().alias("latest_stream_time"),
-        rate_agg.select("d").scalar().alias("latest_batch_date"),
-        rate_agg.select("n").scalar().alias("batch_rows_today"),
+    raw_agg = raw.agg(F.struct(F.count_if(F.col("ingested_at") >= since).alias("n"), F.max("ingested_at").alias("t")))
+    enr_agg = enriched.agg(
+        F.struct(F.count_if(F.col("processed_at") >= since).alias("n"), F.max("processed_at").alias("t"))
+    )
+    rate_agg = rates.agg(F.struct(F.max("rate_date").alias("d"), F.count_if(F.col("rate_date") == today).alias("n")))
+    return (
+        spark.range(1)
+        .select(
+            raw_agg.scalar().alias("raw"),
+            enr_agg.scalar().alias("enr"),
+            rate_agg.scalar().alias("rates"),
+        )
+        .select(
+            F.col("raw.n").alias("raw_rows_5m"),
+            F.col("raw.t").alias("latest_raw_time"),
+            F.col("enr.n").alias("enriched_rows_5m"),
+            F.col("enr.t").alias("latest_stream_time"),
+            F.col("rates.d").alias("latest_batch_date"),
+            F.col("rates.n").alias("batch_rows_today"),
+        )
     )
 
 
@@ -107,22 +117,37 @@ def overview_kpis(spark: SparkSession, live: DataFrame, daily: DataFrame) -> Dat
     first_live = live.limit(1).select("event_time")
     first_daily = daily.limit(1).select("rate_date")
     live_agg = live.agg(
-        F.count_distinct("coin").alias("assets"), mean_abs(F.col("pct_from_vwap")).alias("gap"), F.count(F.lit(1)).alias("rows")
+        F.struct(
+            F.count_distinct("coin").alias("assets"),
+            mean_abs(F.col("pct_from_vwap")).alias("gap"),
+            F.count(F.lit(1)).alias("rows"),
+        )
     )
     daily_agg = daily.agg(
-        F.count_distinct("currency_pair").alias("pairs"),
-        mean_abs(F.col("pct_change")).alias("change"),
-        F.count(F.lit(1)).alias("rows"),
+        F.struct(
+            F.count_distinct("currency_pair").alias("pairs"),
+            mean_abs(F.col("pct_change")).alias("change"),
+            F.count(F.lit(1)).alias("rows"),
+        )
     )
-    return spark.range(1).select(
-        live_agg.select("assets").scalar().alias("live_assets"),
-        daily_agg.select("pairs").scalar().alias("batch_pairs"),
-        live_agg.select("gap").scalar().alias("avg_stream_gap"),
-        daily_agg.select("change").scalar().alias("avg_batch_change"),
-        first_live.scalar().alias("latest_stream_time"),
-        first_daily.scalar().alias("latest_batch_date"),
-        live_agg.select("rows").scalar().alias("stream_rows"),
-        daily_agg.select("rows").scalar().alias("batch_rows"),
+    return (
+        spark.range(1)
+        .select(
+            live_agg.scalar().alias("live"),
+            daily_agg.scalar().alias("daily"),
+            first_live.scalar().alias("latest_stream_time"),
+            first_daily.scalar().alias("latest_batch_date"),
+        )
+        .select(
+            F.col("live.assets").alias("live_assets"),
+            F.col("daily.pairs").alias("batch_pairs"),
+            F.col("live.gap").alias("avg_stream_gap"),
+            F.col("daily.change").alias("avg_batch_change"),
+            "latest_stream_time",
+            "latest_batch_date",
+            F.col("live.rows").alias("stream_rows"),
+            F.col("daily.rows").alias("batch_rows"),
+        )
     )
 
 

@@ -86,11 +86,20 @@ def trailing_mean_event_time(
     )
     too_old = Window.partitionBy(*part).orderBy("_t").rangeBetween(Window.unboundedPreceding, -(window_us + 1))
     p = F.col(price)
-    total = F.sum(p).over(upto_me) - F.coalesce(F.sum(p).over(too_old), F.lit(0))
-    count = F.count(p).over(upto_me) - F.coalesce(F.count(p).over(too_old), F.lit(0))
-    framed = spread.withColumn("_sum", total).withColumn("_n", count).where(~F.col("_copy"))
-    out = _mean_and_deviation(framed, price, F.col("_sum"), F.col("_n"))
-    return out.drop("_t", "_home", "_bucket", "_copy", "_sum", "_n")
+    # Emitted together, the four aggregates form one Window per frame spec,
+    # and the two specs share the partitioning and the sort prefix.
+    framed = spread.withColumns(
+        {
+            "_s_all": F.sum(p).over(upto_me),
+            "_n_all": F.count(p).over(upto_me),
+            "_s_old": F.sum(p).over(too_old),
+            "_n_old": F.count(p).over(too_old),
+        }
+    ).where(~F.col("_copy"))
+    total = F.col("_s_all") - F.coalesce(F.col("_s_old"), F.lit(0))
+    count = F.col("_n_all") - F.coalesce(F.col("_n_old"), F.lit(0))
+    out = _mean_and_deviation(framed, price, total, count)
+    return out.drop("_t", "_home", "_bucket", "_copy", "_s_all", "_n_all", "_s_old", "_n_old")
 
 
 def trailing_mean_arrival_buffer(

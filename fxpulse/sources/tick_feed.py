@@ -79,9 +79,14 @@ def decode_tick_feed(feed: DataFrame) -> DataFrame:
     """One decoded row per message of a batch topic export.
 
     Rows repeated in full (same partition and offset) are one message; a value
-    redelivered at another offset is a message of its own. Copies are
-    collapsed after parsing: the shuffle then moves compact typed fields, not
-    raw message text, and it bounds the parse expressions so later filters
-    cannot pull them into several operators.
+    redelivered at another offset is a message of its own. Messages are parsed
+    where they are read and copies collapsed afterwards: the shuffle moves
+    compact typed fields instead of raw text, and the aggregate stops later
+    filters from pulling the parse into more than one operator. An input with
+    fewer splits than the cluster has cores is spread first, so parsing never
+    runs in a handful of tasks.
     """
-    return decode_messages(feed.dropDuplicates(MESSAGE_ID))
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        feed = feed.repartition(cores)
+    return decode_messages(feed).dropDuplicates(MESSAGE_ID)
