@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpulse.functions.times import instant_lit, seconds_between
@@ -113,3 +113,38 @@ def ops_timeline(enriched: DataFrame, as_of: Instant, minutes: int = 120) -> Dat
         .agg(F.avg(lag).alias("ingest_lag_s"), F.count(F.lit(1)).alias("writes_per_min"))
         .orderBy("minute")
     )
+
+
+def tick_feed_gaps(
+    ticks: DataFrame, min_gap_seconds: int = 120, bucket_seconds: int = 3600, order: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Stretches of event time longer than ``min_gap_seconds`` between a coin's
+    consecutive ticks (coins by exact text): feed outages.
+
+    Consecutive ticks within an hour bucket come from a ``lead`` inside
+    (coin, bucket); a gap that spans buckets runs from a bucket's last tick to
+    the first tick of the coin's next non-empty bucket, read off the small
+    per-bucket summary. No step orders a whole coin in one task.
+    """
+    t = F.unix_micros("event_time")
+    bucket_us = bucket_seconds * 1_000_000
+    min_gap_us = min_gap_seconds * 1_000_000
+    keyed = ticks.select("coin", "event_time", *order).withColumn("_t", t).withColumn(
+        "_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")
+    )
+    inside = Window.partitionBy("coin", "_b").orderBy("_t", *order)
+    within = (
+        keyed.withColumn("_next", F.lead("event_time").over(inside))
+        .where(F.col("_next").isNotNull())
+        .select("coin", F.col("event_time").alias("gap_start"), F.col("_next").alias("gap_end"))
+    )
+    across = (
+        keyed.groupBy("coin", "_b")
+        .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
+        .withColumn("_next_first", F.lead("_first").over(Window.partitionBy("coin").orderBy("_b")))
+        .where(F.col("_next_first").isNotNull())
+        .select("coin", F.col("_last").alias("gap_start"), F.col("_next_first").alias("gap_end"))
+    )
+    gaps = within.unionByName(across)
+    length_us = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return gaps.where(length_us > F.lit(min_gap_us)).withColumn("gap_seconds", length_us / F.lit(1_000_000.0))

@@ -329,8 +329,7 @@ def land_crypto_snapshots(
         stamp.alias("_ingested_at"),
         F.lit(source).alias("_source"),
     )
-    # One file per day: the day's single row is all its partition holds.
-    replace_partitions(out.repartition("run_date"), landing_path, ["run_date"], fmt="json")
+    replace_partitions(out, landing_path, ["run_date"], fmt="json")
 
 
 # ------------------------------------------------------- enriched tick rebuild

@@ -67,6 +67,11 @@ def latest_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_queries.latest_ticks(_t(spark, tables_dir, "tick_rows_enriched"), 3)
 
 
+def tick_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin, stretches of over two minutes without a stored tick."""
+    return tick_queries.tick_feed_gaps(_t(spark, tables_dir, "tick_rows"), 120)
+
+
 def recent_tick_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_queries.recent_tick_count(_t(spark, tables_dir, "tick_rows"), TICK_AS_OF)
 
