@@ -148,16 +148,24 @@ def read_tick_stream(
     path: str | None = None,
     file_glob: str | None = None,
     kafka_options: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 64,
+    max_offsets_per_trigger: int = 5_000_000,
 ) -> DataFrame:
     """The price topic as a stream in the topic-export shape.
 
-    With ``kafka_options`` (bootstrap servers, topic) it subscribes from the
+    With ``kafka_options`` (bootstrap servers, subscribe) it reads from the
     earliest offset; otherwise it reads Parquet files of topic rows from
-    ``path`` (optionally only files matching ``file_glob``).
+    ``path`` (optionally only files matching ``file_glob``). Micro-batches are
+    capped in files or offsets, which bounds what one coin's state step holds.
     """
     if kafka_options is not None:
-        raw = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**kafka_options).load()
+        raw = (
+            spark.readStream.format("kafka")
+            .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+            .options(**kafka_options)
+            .load()
+        )
         return raw.select(
             F.col("partition").alias("kafka_partition"),
             F.col("offset").alias("kafka_offset"),
