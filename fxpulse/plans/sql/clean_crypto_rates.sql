@@ -31,7 +31,7 @@ parsed AS (
                 THEN trim(json_extract_string(av, '$')) END AS txt
     FROM amounts
 ),
-judged AS (
+classified AS (
     SELECT *, TRY_CAST(txt AS DECIMAL(18,6)) AS rate,
            CASE WHEN kind = 'forex' AND (atype IS NULL OR atype = 'NULL') THEN 'missing_value'
                 WHEN kind = 'crypto' AND (t <> 'OBJECT' OR atype IS NULL OR atype = 'NULL') THEN 'missing_value'
@@ -45,6 +45,6 @@ crypto AS (
     SELECT run_date, entry_key || '/USD' AS currency_pair, entry_key AS base, 'USD' AS quote, rate,
            run_date AS rate_date, 'coinbase' AS source,
            TRY_CAST(json_extract_string(body, '$._ingested_at') AS TIMESTAMP) AS ingested_at
-    FROM judged WHERE kind = 'crypto' AND reason IS NULL
+    FROM classified WHERE kind = 'crypto' AND reason IS NULL
 )
 SELECT * FROM crypto

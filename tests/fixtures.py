@@ -37,7 +37,7 @@ def landed(spark, docs):
     return spark.createDataFrame(rows, LANDED_DOCUMENTS)
 
 
-def reference_snapshots(spark):
+def sample_snapshots(spark):
     return landed(
         spark,
         [("frankfurter/2024-01-15.json", FOREX_BODY, None), ("coinbase/2024-01-15.json", CRYPTO_BODY, None)],

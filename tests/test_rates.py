@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from fxpulse.operators import rate_queries, rates
 from fxpulse.operators.cross import backfill_cross_rates, cross_rate_series, snapshot_with_crosses
-from tests.fixtures import landed, rate_history, reference_snapshots
+from tests.fixtures import landed, rate_history, sample_snapshots
 
 D = dt.date.fromisoformat
 
 
 def test_forex_drops_null_rates_and_keeps_positive(spark):
-    rows = rates.clean_forex_rates(reference_snapshots(spark)).collect()
+    rows = rates.clean_forex_rates(sample_snapshots(spark)).collect()
     pairs = {r.currency_pair: r for r in rows}
     assert set(pairs) == {"EUR/USD", "EUR/GBP", "EUR/JPY"}
     assert all(r.rate is not None and r.rate > 0 for r in rows)
@@ -22,13 +22,13 @@ def test_forex_drops_null_rates_and_keeps_positive(spark):
 
 
 def test_crypto_drops_null_amount(spark):
-    rows = {r.currency_pair: r for r in rates.clean_crypto_rates(reference_snapshots(spark)).collect()}
+    rows = {r.currency_pair: r for r in rates.clean_crypto_rates(sample_snapshots(spark)).collect()}
     assert set(rows) == {"BTC/USD", "ETH/USD"}
     assert rows["BTC/USD"].rate == Decimal("45000.500000") and rows["BTC/USD"].rate_date == D("2024-01-15")
 
 
 def test_ingest_crosses_from_snapshot(spark):
-    forex = rates.clean_forex_rates(reference_snapshots(spark))
+    forex = rates.clean_forex_rates(sample_snapshots(spark))
     got = {r.currency_pair: r for r in rates.ingest_cross_rates(forex).collect()}
     assert got["GBP/USD"].rate == Decimal("1.270588")
     assert got["USD/JPY"].rate == Decimal("148.611111")
@@ -36,7 +36,7 @@ def test_ingest_crosses_from_snapshot(spark):
 
 
 def test_unify_shape_and_one_stamp(spark):
-    snaps = reference_snapshots(spark)
+    snaps = sample_snapshots(spark)
     forex = rates.clean_forex_rates(snaps)
     unified = rates.unify_daily_rates(forex.unionByName(rates.clean_crypto_rates(snaps)))
     assert unified.count() == 5
