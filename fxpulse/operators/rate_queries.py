@@ -175,3 +175,21 @@ def nan_audit(history: DataFrame) -> DataFrame:
         F.struct(F.lit("latest_date").alias("scope"), F.col("b0").alias("prev_nan"), F.col("b1").alias("pct_nan"), F.col("b2").alias("both_nan")),
     )
     return row.select(F.inline(scopes))
+
+
+# Pairs a complete day of the rate table holds: the EUR legs, the two crosses
+# and the tracked coins.
+EXPECTED_DAILY_PAIRS = ("EUR/USD", "EUR/GBP", "EUR/JPY", "GBP/USD", "USD/JPY", "BTC/USD", "ETH/USD", "SOL/USD")
+
+
+def rate_day_coverage(rates: DataFrame, expected: Sequence[str] = EXPECTED_DAILY_PAIRS) -> DataFrame:
+    """For every stored rate date, the expected pairs with no row that day.
+
+    Each date is paired with the fixed expected list by exploding the list on
+    the date's row (bounded by the list, never a join against the dates), then
+    present (date, pair) rows are removed with an anti join.
+    """
+    dates = rates.where(F.col("rate_date").isNotNull()).select("rate_date").distinct()
+    wanted = dates.select("rate_date", F.explode(F.array(*[F.lit(p) for p in expected])).alias("missing_pair"))
+    present = rates.select("rate_date", F.col("currency_pair").alias("missing_pair"))
+    return wanted.join(present, ["rate_date", "missing_pair"], "left_anti")

@@ -148,3 +148,27 @@ def tick_feed_gaps(
     gaps = within.unionByName(across)
     length_us = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return gaps.where(length_us > F.lit(min_gap_us)).withColumn("gap_seconds", length_us / F.lit(1_000_000.0))
+
+
+def tick_rows_consistency(raw: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per coin and minute of event time, raw and enriched rows when their
+    counts differ (the enriched writer started later and missed writes).
+
+    Two partial aggregates meet in one full outer join on (coin, minute).
+    """
+    def per_minute(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("coin", F.date_trunc("minute", "event_time").alias("minute")).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    joined = per_minute(raw, "raw_rows").join(per_minute(enriched, "enriched_rows"), ["coin", "minute"], "full")
+    return (
+        joined.select(
+            "coin",
+            "minute",
+            F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
+            F.coalesce("enriched_rows", F.lit(0)).alias("enriched_rows"),
+        )
+        .withColumn("difference", F.col("raw_rows") - F.col("enriched_rows"))
+        .where(F.col("difference") != 0)
+    )

@@ -72,6 +72,11 @@ def tick_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_queries.tick_feed_gaps(_t(spark, tables_dir, "tick_rows"), 120)
 
 
+def tick_rows_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins and minutes where raw and enriched tick rows disagree in count."""
+    return tick_queries.tick_rows_consistency(_t(spark, tables_dir, "tick_rows"), _t(spark, tables_dir, "tick_rows_enriched"))
+
+
 def recent_tick_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_queries.recent_tick_count(_t(spark, tables_dir, "tick_rows"), TICK_AS_OF)
 
@@ -249,6 +254,11 @@ def backfill_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _backfill_cross_rates(_typed(spark, tables_dir))
 
 
+def rate_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected pairs missing on each stored rate date."""
+    return rate_queries.rate_day_coverage(_t(spark, tables_dir, "rate_history"))
+
+
 def latest_rate_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_queries.latest_rate_date(_t(spark, tables_dir, "rate_history"))
 
