@@ -37,6 +37,30 @@ from fxpulse.functions.times import micros
 from fxpulse.schemas import PRICE
 
 MICROS = 1_000_000
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKET_SECONDS = 86_400
+
+
+def suggest_bucket_seconds(
+    ticks: DataFrame,
+    time_col: str,
+    window_seconds: int,
+    key: str = "coin",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> int:
+    """Bucket width giving the densest key about ``rows_per_bucket`` ticks per
+    bucket, never narrower than the window nor wider than a day.
+
+    One aggregate pass; only a single row (the highest ticks-per-second of any
+    key) reaches the driver, however many keys there are.
+    """
+    t = F.unix_micros(F.col(time_col)) / F.lit(MICROS)
+    per_key = ticks.groupBy(key).agg(F.count(F.lit(1)).alias("n"), (F.max(t) - F.min(t)).alias("span"))
+    row = per_key.agg(F.max(F.col("n") / F.greatest(F.col("span"), F.lit(1.0))).alias("density")).first()
+    density = row["density"] if row and row["density"] else 0.0
+    if density <= 0:
+        return max(window_seconds, 900)
+    return int(min(max(rows_per_bucket / density, window_seconds), max(MAX_BUCKET_SECONDS, window_seconds)))
 
 
 def _with_event_buckets(ticks: DataFrame, event: str, window_us: int, bucket_us: int) -> DataFrame:
@@ -66,14 +90,17 @@ def trailing_mean_event_time(
     price: str = "price_usd",
     event: str = "event_time",
     window_seconds: int = 60,
-    bucket_seconds: int = 900,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``vwap_1min`` (event-time frame mean, 6 places, null below 2 ticks)
     and ``pct_from_vwap`` (deviation from the rounded mean, 4 places).
 
     ``arrival`` orders ticks with equal event time: a tick does not see an
-    equal-time tick that arrives later.
+    equal-time tick that arrives later. ``bucket_seconds`` defaults to a width
+    sized from the data (see ``suggest_bucket_seconds``).
     """
+    if bucket_seconds is None:
+        bucket_seconds = suggest_bucket_seconds(ticks, event, window_seconds, key)
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
     window_us = window_seconds * MICROS
@@ -110,14 +137,17 @@ def trailing_mean_arrival_buffer(
     price: str = "price_usd",
     event: str = "event_time",
     window_seconds: int = 60,
-    bucket_seconds: int = 900,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``vwap_1min`` and ``pct_from_vwap`` by the FIFO buffer rule.
 
     ``arrival`` must order a coin's ticks uniquely; ``arrival_bucket`` must be
     non-decreasing in that order (for example a bucket of the broker time or
-    of a load id).
+    of a load id). ``bucket_seconds`` (event-time buckets) defaults to a width
+    sized from the data.
     """
+    if bucket_seconds is None:
+        bucket_seconds = suggest_bucket_seconds(ticks, event, window_seconds, key)
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
     window_us = window_seconds * MICROS

@@ -338,11 +338,12 @@ def land_crypto_snapshots(
 def rebuild_enriched_ticks(
     tick_rows: DataFrame,
     window_seconds: int = 60,
-    bucket_seconds: int = 900,
+    bucket_seconds: int | None = None,
     ids_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Recompute the trailing mean and deviation of every stored raw tick by
-    the live consumer's FIFO buffer rule, in id (arrival) order per coin."""
+    the live consumer's FIFO buffer rule, in id (arrival) order per coin.
+    Arrival buckets are id ranges, so their size holds at any scale."""
     ticks = tick_rows.select("id", "coin", "pair", "price_usd", "event_time")
     return trailing_mean_arrival_buffer(
         ticks,

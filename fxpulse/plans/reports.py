@@ -19,7 +19,11 @@ from fxpulse.operators import health, rate_queries, rates, tick_queries, ticks
 from fxpulse.operators.cross import backfill_cross_rates as _backfill_cross_rates
 from fxpulse.operators.cross import cross_rate_series as _cross_rate_series
 from fxpulse.operators.cross import snapshot_with_crosses as _snapshot_with_crosses
-from fxpulse.operators.rolling import trailing_mean_arrival_buffer, trailing_mean_event_time
+from fxpulse.operators.rolling import (
+    suggest_bucket_seconds,
+    trailing_mean_arrival_buffer,
+    trailing_mean_event_time,
+)
 from fxpulse.plans import jobs
 from fxpulse.session import new_work_dir, prepare
 from fxpulse.sources.documents import read_snapshot_documents as _read_snapshot_documents
@@ -334,23 +338,27 @@ def tick_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.tick_reject_counts(_validated(spark, tables_dir))
 
 
+def _staged_raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted raw ticks of the topic, staged once (they are the raw tick
+    table): the trailing means size their buckets from them and pass over
+    them more than once."""
+    prepare(spark)
+    new_work_dir(spark, "staging")
+    return ticks.raw_tick_rows(_validated(spark, tables_dir), keep_arrival=True).checkpoint(eager=True)
+
+
 def rolling_mean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = ticks.raw_tick_rows(_validated(spark, tables_dir), keep_arrival=True)
+    rows = _staged_raw_ticks(spark, tables_dir)
     return trailing_mean_event_time(rows, ARRIVAL, window_seconds=WINDOW_SECONDS).select(
         "kafka_partition", "kafka_offset", "coin", "pair", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"
     )
 
 
 def arrival_buffer_mean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live consumer's buffer rule computed in batch over the whole topic.
-
-    The accepted raw ticks are staged first (they are the raw tick table), as
-    the rule makes several passes over them.
-    """
-    prepare(spark)
-    new_work_dir(spark, "staging")
-    rows = ticks.raw_tick_rows(_validated(spark, tables_dir), keep_arrival=True).checkpoint(eager=True)
-    bucket = F.floor(F.unix_micros("broker_time") / F.lit(900 * 1_000_000))
+    """The live consumer's buffer rule computed in batch over the whole topic."""
+    rows = _staged_raw_ticks(spark, tables_dir)
+    width = suggest_bucket_seconds(rows, "broker_time", WINDOW_SECONDS)
+    bucket = F.floor(F.unix_micros("broker_time") / F.lit(width * 1_000_000))
     return trailing_mean_arrival_buffer(rows, ARRIVAL, bucket, window_seconds=WINDOW_SECONDS).select(
         "kafka_partition", "kafka_offset", "coin", "pair", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"
     )

@@ -76,14 +76,14 @@ def _random_ticks(seed, n=300):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_both_rules_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,bucket", [(1, 120), (2, 60), (3, None)])
+def test_both_rules_match_brute_force(spark, seed, bucket):
     rows = _random_ticks(seed)
     df = _ticks(spark, rows)
-    ev = {r.seq: r.vwap_1min for r in trailing_mean_event_time(df, ["seq"], bucket_seconds=120).collect()}
+    ev = {r.seq: r.vwap_1min for r in trailing_mean_event_time(df, ["seq"], bucket_seconds=bucket).collect()}
     buf = {
         r.seq: r.vwap_1min
-        for r in trailing_mean_arrival_buffer(df, ["seq"], F.floor(F.col("seq") / 37), bucket_seconds=120).collect()
+        for r in trailing_mean_arrival_buffer(df, ["seq"], F.floor(F.col("seq") / 37), bucket_seconds=bucket).collect()
     }
     assert ev == _frame(rows, 60)
     assert buf == _fifo(rows, 60)
@@ -105,3 +105,15 @@ def test_vectorised_buffer_step_carries_state():
         t_all, m_all = t_buf + t_new, m_buf + m_new
         t_buf, m_buf = t_all[front:], m_all[front:]
     assert got == want
+
+
+def test_bucket_width_follows_density(spark):
+    from fxpulse.operators.rolling import suggest_bucket_seconds
+
+    # 1,000 ticks over 1,000 seconds for the densest coin: one tick a second.
+    rows = [("BTC", i, BASE + dt.timedelta(seconds=i), Decimal(1)) for i in range(1001)]
+    rows += [("ETH", i, BASE + dt.timedelta(seconds=10 * i), Decimal(1)) for i in range(10)]
+    df = spark.createDataFrame(rows, "coin string, seq long, event_time timestamp, price_usd decimal(18,6)")
+    assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=300) == 300
+    assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=10) == 60
+    assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=10**9) == 86_400
