@@ -110,10 +110,10 @@ def test_vectorised_buffer_step_carries_state():
 def test_bucket_width_follows_density(spark):
     from fxpulse.operators.rolling import suggest_bucket_seconds
 
-    # 1,000 ticks over 1,000 seconds for the densest coin: one tick a second.
+    # 1,001 ticks over 1,000 seconds for the densest coin.
     rows = [("BTC", i, BASE + dt.timedelta(seconds=i), Decimal(1)) for i in range(1001)]
     rows += [("ETH", i, BASE + dt.timedelta(seconds=10 * i), Decimal(1)) for i in range(10)]
     df = spark.createDataFrame(rows, "coin string, seq long, event_time timestamp, price_usd decimal(18,6)")
-    assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=300) == 300
+    assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=300) == int(300 / (1001 / 1000))
     assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=10) == 60
     assert suggest_bucket_seconds(df, "event_time", 60, rows_per_bucket=10**9) == 86_400
