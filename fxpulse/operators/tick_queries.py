@@ -116,16 +116,21 @@ def ops_timeline(enriched: DataFrame, as_of: Instant, minutes: int = 120) -> Dat
 
 
 def tick_feed_gaps(
-    ticks: DataFrame, min_gap_seconds: int = 120, bucket_seconds: int = 3600, order: Sequence[str] = ("id",)
+    ticks: DataFrame, min_gap_seconds: int = 120, bucket_seconds: int | None = None, order: Sequence[str] = ("id",)
 ) -> DataFrame:
     """Stretches of event time longer than ``min_gap_seconds`` between a coin's
     consecutive ticks (coins by exact text): feed outages.
 
-    Consecutive ticks within an hour bucket come from a ``lead`` inside
+    Consecutive ticks within a time bucket come from a ``lead`` inside
     (coin, bucket); a gap that spans buckets runs from a bucket's last tick to
     the first tick of the coin's next non-empty bucket, read off the small
-    per-bucket summary. No step orders a whole coin in one task.
+    per-bucket summary. No step orders a whole coin in one task. The bucket
+    width is sized from the data unless given.
     """
+    if bucket_seconds is None:
+        from fxpulse.operators.rolling import suggest_bucket_seconds
+
+        bucket_seconds = suggest_bucket_seconds(ticks, "event_time", 60)
     t = F.unix_micros("event_time")
     bucket_us = bucket_seconds * 1_000_000
     min_gap_us = min_gap_seconds * 1_000_000
