@@ -158,8 +158,12 @@ def trailing_mean_arrival_buffer(
     # Every branch below starts after a shuffle, so Spark reuses the shuffle
     # output instead of recomputing the input once per branch.
     spread = _with_event_buckets(base, event, window_us, bucket_seconds * MICROS)
+    # Ticks with event time >= t - window, written in descending time so the
+    # frame only grows (unbounded preceding to ``window`` following) and is
+    # maintained incrementally; the ascending form [t - window, unbounded
+    # following] would be recomputed for every row.
     from_threshold = (
-        Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(-window_us, Window.unboundedFollowing)
+        Window.partitionBy(key, "_bucket").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, window_us)
     )
     local_first = spread.withColumn("_first_local", F.min("_arr").over(from_threshold)).where(~F.col("_copy"))
     later_buckets = (
