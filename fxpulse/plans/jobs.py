@@ -194,16 +194,18 @@ def daily_rates_backfill(
         ),
         ["_wr", "_pd", "_ps"],
     ).select("_r", "_pd", "currency_pair", "_cand", _rank(F.lit(1), F.col("_wr"), F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("long")))
-    from_table = visible.where(F.col("_wr").isNull()).join(
-        table.select(
-            F.col("rate_date").alias("_pd"),
-            F.col("source").alias("_ps"),
-            "currency_pair",
-            F.col("rate").alias("_cand"),
-            "transformed_at",
-            "id",
-        ),
-        ["_pd", "_ps"],
+    stored = table.select(
+        F.col("rate_date").alias("_sd"),
+        F.col("source").alias("_ss"),
+        "currency_pair",
+        F.col("rate").alias("_cand"),
+        "transformed_at",
+        "id",
+    )
+    # Stored rows without a source still count as the previous rate.
+    untouched = visible.where(F.col("_wr").isNull())
+    from_table = untouched.join(
+        stored, (untouched["_pd"] == stored["_sd"]) & untouched["_ps"].eqNullSafe(stored["_ss"])
     ).select("_r", "_pd", "currency_pair", "_cand", _rank(F.lit(0), F.lit(None).cast("date"), F.col("transformed_at"), F.col("id")))
     prev = (
         from_runs.unionByName(from_table)
@@ -250,7 +252,11 @@ def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Colu
             F.count_if(is_nan_text(F.col("pct_change"))).alias("pct_nan_cleared"),
         )
     )
-    repaired = _stage(rate_nan_cleanup(table.join(affected, RATE_PARTITIONS, "left_semi")).select(*cols))
+    # Null-safe: rows without a date or source live in the default partition.
+    in_affected = F.lit(True)
+    for c in RATE_PARTITIONS:
+        in_affected = in_affected & table[c].eqNullSafe(affected[c])
+    repaired = _stage(rate_nan_cleanup(table.join(affected, in_affected, "left_semi")).select(*cols))
     write_text_rates(repaired, text_rates_path)
 
     cleaned = read_text_rates(spark, text_rates_path)

@@ -32,14 +32,27 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck_sf001():
+def _duck(scale: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(tables_dir("sf0.01"), f"{name}.parquet")
+        path = os.path.join(tables_dir(scale), f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    yield con
-    con.close()
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    """DuckDB connections with the tables of each scale as views."""
+    cons = {}
+
+    def get(scale: str):
+        if scale not in cons:
+            cons[scale] = _duck(scale)
+        return cons[scale]
+
+    yield get
+    for con in cons.values():
+        con.close()

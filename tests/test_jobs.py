@@ -127,3 +127,24 @@ def test_crypto_snapshot_landing(spark):
     assert [d.object_key for d in docs] == ["coinbase/2024-01-17.json"]
     doc = json.loads(docs[0].body)
     assert doc["base"] == "USD" and doc["_source"] == "coinbase" and doc["rates"]["SOL"]["amount"] == "n/a"
+
+
+def test_repair_reaches_rows_without_date_or_source(spark):
+    # Rows without a date or source, as an export might hold them (made up).
+    extra = [
+        ("EUR/CAD", "EUR", "CAD", "1.5", "NaN", "nan", None, "frankfurter", None, None),
+        ("EUR/CHF", "EUR", "CHF", "0.9", " nan", "1.0", D("2024-01-12"), None, None, None),
+    ]
+    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/rates_text"
+    write_text_rates(rate_history(spark, extra), path)
+    report = jobs.rates_repair(spark, path).collect()[0]
+    assert (report.prev_nan_cleared, report.pct_nan_cleared, report.nan_remaining) == (2, 1, 0)
+
+
+def test_backfill_reads_previous_rates_without_source(spark):
+    extra = [("EUR/CHF", "EUR", "CHF", "0.800000", None, None, D("2024-01-16"), None, None, None)]
+    docs = landed(spark, [("frankfurter/2024-01-17.json", _forex("2024-01-17", {"CHF": 0.88}), None)])
+    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/rates"
+    jobs.import_rate_history(spark, rate_nan_cleanup(rate_history(spark, extra)), path)
+    rows = {r.currency_pair: r for r in jobs.daily_rates_backfill(spark, docs, path).collect()}
+    assert str(rows["EUR/CHF"].pct_change) == "10.0000"

@@ -1,4 +1,5 @@
-"""Each report with a SQL statement returns the rows the SQL states, at sf0.01."""
+"""Each report with a SQL statement returns the rows the SQL states, at sf0.01
+and on the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -21,11 +22,12 @@ ORDERED = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
-def test_report_matches_sql(spark, duck_sf001, name):
-    df = getattr(reports, name)(spark, tables_dir("sf0.01"))
+def test_report_matches_sql(spark, duck, name, scale):
+    df = getattr(reports, name)(spark, tables_dir(scale))
     got = rows_of_spark(df)
-    want = rows_of_duck(duck_sf001, sql.load(name))
+    want = rows_of_duck(duck(scale), sql.load(name))
     assert len(got) == len(want), (len(got), len(want))
     if not same_rows(got, want, ordered=name in ORDERED):
         diff = [(g, w) for g, w in zip(sorted(got, key=str), sorted(want, key=str)) if g != w][:5]
