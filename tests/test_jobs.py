@@ -148,3 +148,21 @@ def test_backfill_reads_previous_rates_without_source(spark):
     jobs.import_rate_history(spark, rate_nan_cleanup(rate_history(spark, extra)), path)
     rows = {r.currency_pair: r for r in jobs.daily_rates_backfill(spark, docs, path).collect()}
     assert str(rows["EUR/CHF"].pct_change) == "10.0000"
+
+
+def test_freshness_run_fails_on_the_first_failed_check(spark):
+    import os
+
+    import pytest as _pytest
+
+    from fxpulse.plans import reports
+    from tests.conftest import tables_dir
+
+    empty = tempfile.mkdtemp(prefix="/tmp/run-")
+    rows = reports.freshness_monitor(spark, empty).collect()
+    assert [(r.check_name, r.observed, r.passed) for r in rows] == [("raw_table_exists", 0, False)]
+    with _pytest.raises(RuntimeError):
+        reports.run_freshness_monitor(spark, empty)
+    assert os.path.isdir(tables_dir("sf0.01"))
+    checks = reports.freshness_monitor(spark, tables_dir("sf0.01")).collect()
+    assert [r.check_name for r in checks][0] == "raw_table_exists"

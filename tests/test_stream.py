@@ -73,3 +73,30 @@ def test_stream_equals_batch_across_batches_and_restart(spark):
     quarantined = spark.read.parquet(quarantine).dropDuplicates(["kafka_partition", "kafka_offset"]).count()
     messages_total = feed.dropDuplicates(["kafka_partition", "kafka_offset"]).count()
     assert quarantined + len(got) == messages_total
+
+
+def test_copies_in_later_batches_are_stored_once(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 15, 8, 0, tzinfo=dt.timezone.utc)
+    # Topic rows made up for the test.
+    value = '{{"coin": "BTC", "price_usd": {p}, "pair": "BTC/USD", "timestamp": "2024-01-15T08:00:{s:02d}+00:00", "source": "coinbase_stream"}}'
+    schema = "kafka_partition int, kafka_offset bigint, msg_key string, msg_value string, broker_time timestamp, topic string"
+    first = [(0, i, "BTC", value.format(p=100 + i, s=i), t0 + dt.timedelta(seconds=i), "prices") for i in range(5)]
+    # Next file: a full copy of offset 4 and a redelivery of its value at offset 5.
+    second = [first[4], (0, 5, "BTC", first[4][3], t0 + dt.timedelta(seconds=6), "prices")]
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    slices = []
+    for i, rows in enumerate([first, second]):
+        out = f"{work}/slice{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
+        slices.append(out)
+    source = f"{work}/topic"
+    _stage_files(slices, source)
+    messages = read_tick_stream(spark, source, max_files_per_trigger=1)
+    stored = run_tick_pipeline_to_end(spark, messages, f"{work}/ticks", f"{work}/q", f"{work}/c")
+    offsets = sorted(r.kafka_offset for r in stored.collect())
+    assert offsets == [0, 1, 2, 3, 4, 5]
+    last = {r.kafka_offset: r for r in stored.collect()}
+    # Offset 5 repeats offset 4's value: mean of the six ticks 100..104 and 104.
+    assert str(last[5].vwap_1min) == "102.333333"
