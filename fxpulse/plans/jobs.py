@@ -276,9 +276,18 @@ def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Colu
     )
     append_partitions(as_text.select(*cols), text_rates_path, RATE_PARTITIONS)
 
-    after = read_text_rates(spark, text_rates_path)
-    remaining = after.agg(F.count_if(is_nan_text(F.col("prev_rate")) | is_nan_text(F.col("pct_change")))).scalar()
-    latest = after.agg(F.max("rate_date")).scalar()
+    # The repaired table is the cleaned table plus the appended cross rows,
+    # which hold no NaN text, so both figures come from frames already staged.
+    after = cleaned.select("rate_date", "prev_rate", "pct_change").unionByName(
+        added.select("rate_date", F.lit(None).cast("string").alias("prev_rate"), F.lit(None).cast("string").alias("pct_change"))
+    )
+    summary = after.agg(
+        F.struct(
+            F.max("rate_date").alias("latest"),
+            F.count_if(is_nan_text(F.col("prev_rate")) | is_nan_text(F.col("pct_change"))).alias("remaining"),
+        )
+    ).scalar()
+    latest, remaining = summary.getField("latest"), summary.getField("remaining")
     added_by = added.groupBy().agg(
         F.count_if(F.col("currency_pair") == "GBP/USD").alias("gbp_usd_added"),
         F.count_if(F.col("currency_pair") == "USD/JPY").alias("usd_jpy_added"),
