@@ -34,6 +34,7 @@ from fxpulse.sources.documents import CRYPTO_PREFIX, FOREX_PREFIX
 from fxpulse.sources.sinks import (
     RATE_PARTITIONS,
     append_partitions,
+    import_rates,
     read_rates,
     read_text_rates,
     replace_partitions,
@@ -67,7 +68,7 @@ def import_rate_history(spark: SparkSession, history: DataFrame, rates_path: str
     is dropped or merged. Rows whose rate became null are reported.
     """
     typed = typed_rate_history(history)
-    write_rates(typed, rates_path)
+    import_rates(typed, rates_path)
     table = read_rates(spark, rates_path)
     unusable = (
         history.where(F.col("rate").isNotNull())

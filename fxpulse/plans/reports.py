@@ -28,7 +28,7 @@ from fxpulse.plans import jobs
 from fxpulse.session import new_work_dir, prepare
 from fxpulse.sources.documents import read_snapshot_documents as _read_snapshot_documents
 from fxpulse.sources.documents import stale_forex_payloads as _stale_forex_payloads
-from fxpulse.sources.sinks import publish_messages, read_landed_folder, read_rates, write_rates, write_text_rates
+from fxpulse.sources.sinks import import_rates, import_text_rates, publish_messages, read_landed_folder, read_rates
 from fxpulse.sources.tables import read_table, table_exists
 from fxpulse.sources.tick_feed import decode_tick_feed as _decode_tick_feed
 from fxpulse.streaming.tick_stream import read_tick_stream, run_tick_pipeline_to_end
@@ -189,7 +189,7 @@ def daily_rate_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _imported_rates(spark: SparkSession, tables_dir: str, name: str) -> str:
     path = f"{new_work_dir(spark, name)}/rates"
-    write_rates(rates.typed_rate_history(_t(spark, tables_dir, "rate_history")), path)
+    import_rates(rates.typed_rate_history(_t(spark, tables_dir, "rate_history")), path)
     return path
 
 
@@ -218,7 +218,7 @@ def daily_rates_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rates_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'repair')}/rates_text"
-    write_text_rates(_t(spark, tables_dir, "rate_history"), path)
+    import_text_rates(_t(spark, tables_dir, "rate_history"), path)
     return jobs.rates_repair(spark, path)
 
 
