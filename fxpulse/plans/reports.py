@@ -366,7 +366,11 @@ def arrival_buffer_mean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame
 def _run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     work = new_work_dir(spark, "tick-stream")
-    messages = read_tick_stream(spark, tables_dir, file_glob="tick_feed.parquet")
+    # A topic export holds few large files; spread them so parsing is not
+    # confined to a handful of tasks per micro-batch.
+    messages = read_tick_stream(spark, tables_dir, file_glob="tick_feed.parquet").repartition(
+        spark.sparkContext.defaultParallelism
+    )
     return run_tick_pipeline_to_end(
         spark, messages, f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoints", WINDOW_SECONDS
     )
