@@ -84,20 +84,11 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
                 found = pa.array([shingle_set(x, words).tobytes() for x in texts[a:b]], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(items[a:b], pa.int64()), found], ["item", "shingles"])
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     texts = docs.select(F.col("doc_id").cast("long").alias("item"), F.col("text").cast("string"))
     signed = stage(texts.mapInArrow(sign, SIGNED))
     items = signed.where("item IS NOT NULL AND content IS NOT NULL")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def screen(pairs: DataFrame, least: float) -> DataFrame:
         bits = items.select("item", "bits")
         near = pairs.join(bits.toDF("a", "_x"), "a").join(bits.toDF("b", "_y"), "b")
         unequal = F.zip_with("_x", "_y", lambda x, y: x.bitwiseXOR(y))
@@ -105,14 +96,13 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
         either = lambda x: F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
         differ = F.aggregate(F.transform(unequal, either), F.lit(0), lambda s, x: s + x)
         estimate = 1 - differ / MINIMA / 0.75
-        near = stage(near.where(estimate >= percent / 100 - 0.2).select("a", "b").distinct())
-        wanted = near.select("a").union(near.select("b")).distinct().toDF("_item")
-        found = texts.join(small_side(stage(wanted)), F.col("item") == F.col("_item"), "left_semi")
-        found = stage(found.mapInArrow(sets, "item long, shingles binary"))
-        full = near.join(found.toDF("a", "_x"), "a").join(found.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
-        return full.mapInArrow(similar, "a long, b long").distinct()
-
-    groups = group_near_copies(items, confirm).distinct().withColumnRenamed("item", "_item")
+        return near.where(estimate >= least - 0.2).select("a", "b").distinct()
+
+    def shingles(wanted: DataFrame) -> DataFrame:
+        found = texts.join(small_side(wanted), F.col("item") == F.col("wanted"), "left_semi")
+        return found.mapInArrow(sets, "item long, shingles binary").where(F.length("shingles") > 0)
+
+    groups = group_near_copies(items, shingles, percent, screen).distinct().withColumnRenamed("item", "_item")
     return signed.join(groups, F.col("item") == F.col("_item"), "left").select(
         F.col("item").alias("doc_id"),
         "n_shingles",

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from fxpulse.llm.common import in_steps, small_side, stage
 from fxpulse.llm.minhash import band_keys, minima
@@ -31,17 +33,17 @@ def _shingle_hashes(text: str) -> np.ndarray:
     return codes ^ (codes >> np.uint32(13))
 
 
-def similarity(x: str, y: str) -> float:
-    """Shared part of the union of two lines' sets of 8-character shingles."""
-    a, b = ({s[i : i + SHINGLE] for i in range(len(s) - SHINGLE + 1)} for s in (x, y))
-    return len(a & b) / len(a | b)
+def shingle_set(line: str) -> np.ndarray:
+    """Sorted 64-bit hashes of a line's distinct runs of ``SHINGLE`` characters."""
+    runs = {line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+    return np.sort(np.fromiter((xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) for x in runs), np.uint64, len(runs)))
 
 
-def repeated_lines(docs: DataFrame, least_chars: int = 30, threshold: float = 0.85) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line to drop.
 
     Lines that are equal or whose sets of 8-character shingles share
-    ``threshold`` of their union belong together, also by way of others; the
+    ``percent`` of their union belong together, also by way of others; the
     first by doc_id and line stays. Shorter lines than ``least_chars`` never
     count as copies: they are too common by chance. Rows that share a doc_id
     are one document; rows without a doc_id or text have no lines.
@@ -70,33 +72,30 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, threshold: float = 0.
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content, pa.binary()), bands]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "content", "bands"])
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= threshold for x, y in pairs], pa.bool_()))
+    @F.pandas_udf(T.BinaryType())
+    def sets(lines: pd.Series) -> pd.Series:
+        return lines.map(lambda x: shingle_set(x).tobytes())
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     signed = texts.mapInArrow(sign, SIGNED)
     items = stage(signed.select(F.struct("doc_id", "line").alias("item"), "content", "bands"))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = stage(pairs.select("a").union(pairs.select("b")).distinct().toDF("_item"))
-        of_docs = small_side(stage(wanted.select(F.col("_item.doc_id").alias("doc_id")).distinct()))
+    def shingles(wanted: DataFrame) -> DataFrame:
+        of_docs = small_side(stage(wanted.select(F.col("wanted.doc_id").alias("doc_id")).distinct()))
         lines = texts.join(of_docs, "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         lines = lines.select(F.struct("doc_id", "line").alias("item"), "text")
-        lines = stage(lines.join(small_side(wanted), F.col("item") == F.col("_item"), "left_semi").dropDuplicates(["item"]))
-        full = pairs.join(lines.toDF("a", "_x"), "a").join(lines.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
-        return full.mapInArrow(similar, pairs.schema)
+        lines = lines.join(small_side(wanted), F.col("item") == F.col("wanted"), "left_semi").dropDuplicates(["item"])
+        return lines.select("item", sets("text").alias("shingles"))
 
-    return group_near_copies(items, confirm).where("item <> component").select("item.*").distinct()
+    return group_near_copies(items, shingles, percent).where("item <> component").select("item.*").distinct()
 
 
-def dedup_lines(docs: DataFrame, least_chars: int = 30, threshold: float = 0.85) -> DataFrame:
+def dedup_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:
     """``docs`` without the lines of ``repeated_lines`` in ``text``, and with
     ``n_dropped``, the number of lines that went. All rows and other columns
     stay; a document whose every line is a copy is left with an empty text."""
-    dropped = repeated_lines(docs, least_chars, threshold).groupBy(F.col("doc_id").alias("_doc_id"))
+    dropped = repeated_lines(docs, least_chars, percent).groupBy(F.col("doc_id").alias("_doc_id"))
     dropped = small_side(stage(dropped.agg(F.collect_set("line").alias("_lines"))))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
     return (

@@ -1,30 +1,81 @@
-"""Groups of near copies from band keys, whatever the size of a group.
+"""Groups of near copies among sets, whatever the size of a group.
 
 Comparing all members of a large group of copies with each other would take
-the square of its size. Equal contents are therefore reduced to one item
-first. Then every item is compared with the first one that shares a band key,
-which joins nearly all of a group at once. Only items that share a key and are
-still apart are compared pair by pair.
+the square of its size. Equal sets are therefore reduced to one item first.
+Then every item is compared with the first one that shares a band key, which
+joins nearly all of a group at once. Items that share a key and are still apart
+are compared in blocks inside tasks, which return one link for two groups that
+belong together, not pairs.
+
+Of those, only items that can be near copies at all meet: distances
+(1 - similarity) obey the triangle inequality, so a near copy of the first item
+and one far from it are no near copies of each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxpulse.llm.common import small_side, stage
 from fxpulse.llm.components import connected_components
 
+#: Items on each side of one block of comparisons.
+BLOCK = 2048
+
+
+def _hashes(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+
+
+def _link_groups(table: pa.Table, percent: int) -> pa.Table:
+    """One link for any two groups of a block with members that are near copies."""
+    sets, own = _hashes(table.column("shingles")), table.column("own").to_numpy()
+    groups = np.unique(table.column("group").to_numpy(), return_inverse=True)[1]
+    sizes = np.array([len(x) for x in sets])
+    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    diagonal = own.min() == own.max()
+    marked = np.zeros(flat.max() + 1, bool)
+    found = []
+    # The largest group's members are met by all others.
+    for i in np.flatnonzero(groups != np.bincount(groups).argmax()):
+        others = (groups != groups[i]) & (diagonal | (own != own[i]))
+        if not others.any():
+            continue
+        mine = flat[starts[i] : starts[i] + sizes[i]]
+        marked[mine] = True
+        shared = np.add.reduceat(marked[flat], starts, dtype=np.int64)
+        marked[mine] = False
+        near = np.flatnonzero(others & (100 * shared >= percent * (sizes + sizes[i] - shared)))
+        for j in near[np.unique(groups[near], return_index=True)[1]]:
+            found.append((i, j))
+            groups[groups == groups[j]] = groups[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    items = table.column("item")
+    return pa.table({"a": items.take(pa.array(a)), "b": items.take(pa.array(b))})
 
-def group_near_copies(items: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def group_near_copies(
+    items: DataFrame,
+    shingles: Callable[[DataFrame], DataFrame],
+    percent: int,
+    screen: Callable[[DataFrame, float], DataFrame] = lambda pairs, least: pairs,
+) -> DataFrame:
     """``item`` and ``component`` (the least item of its group) for all items.
 
     ``items`` is a staged table of ``item`` (any type that has an order),
-    ``content`` (equal for exact copies) and ``bands`` (array of keys).
-    ``confirm`` gets pairs ``a``, ``b`` of items with different contents that
-    share a key and returns those that are near copies.
+    ``content`` (equal for equal sets) and ``bands`` (array of keys). Near
+    copies share at least ``percent`` of the union of their sets.
+    ``shingles`` gets a staged table of the column ``wanted`` and returns those
+    ``item``s with ``shingles``, the sorted 64-bit hashes of the set as binary.
+    ``screen`` may drop pairs ``a``, ``b`` that are surely less similar than
+    the number it gets.
     """
     copied = (
         items.groupBy(F.col("content").alias("_content"))
@@ -40,33 +91,56 @@ def group_near_copies(items: DataFrame, confirm: Callable[[DataFrame], DataFrame
     shared = keys.groupBy(F.col("key").alias("_key")).agg(F.min("item").alias("first"), F.max("item").alias("_last"))
     shared = small_side(stage(shared.where("first <> _last").drop("_last")))
     members = stage(keys.join(shared, F.col("key") == F.col("_key")).select("key", "item", "first"))
+    pair_type = T.StructType([T.StructField(x, members.schema["item"].dataType) for x in ("a", "b")])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for x, y in zip(_hashes(batch.column(2)), _hashes(batch.column(3))):
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                near.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
 
-    stars = stage(members.where("item <> first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct())
-    links = stage(confirm(stars))
-    groups = small_side(stage(connected_components(links).withColumnRenamed("item", "_item")))
+    # A near copy of the first item and one less similar to it than ``far`` can't be near copies.
+    far = max(0.0, percent / 50 - 1)
+    stars = members.where("item <> first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()
+    stars = stage(screen(stage(stars), far))
+    sets = stage(shingles(stage(members.select(F.col("item").alias("wanted")).distinct())))
+    full = stars.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
+    known = stage(full.mapInArrow(compare, T.StructType(pair_type.fields + [T.StructField("near", T.BooleanType())])))
+    links = known.where("near").select("a", "b")
+    groups = stage(connected_components(links).withColumnRenamed("item", "_item"))
 
-    # Groups that share a key but have no link yet: all pairs across them.
-    placed = members.join(groups, F.col("item") == F.col("_item"), "left").select(
-        "key", "item", F.coalesce("component", "item").alias("component")
+    same_star = (F.col("first") == F.col("a")) & (F.col("item") == F.col("b"))
+    zones = (
+        F.when((F.col("item") == F.col("first")) | F.col("near"), F.array(F.lit(0)))
+        .when(F.col("near").isNull(), F.array(F.lit(1)))
+        .otherwise(F.array(F.lit(0), F.lit(1)))
+    )
+    placed = (
+        members.join(small_side(known), same_star, "left")
+        .join(small_side(groups), F.col("item") == F.col("_item"), "left")
+        .select("key", F.explode(zones).alias("zone"), "item", F.xxhash64(F.coalesce("component", "item")).alias("group"))
+    )
+    mixed = placed.groupBy("key", "zone").agg(
+        F.min("group").alias("_x"), F.max("group").alias("_y"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
     )
-    mixed = placed.groupBy(F.col("key").alias("_key")).agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    mixed = small_side(stage(mixed.where("x <> y").select("_key")))
-    placed = stage(placed.join(mixed, F.col("key") == F.col("_key")).drop("_key"))
-    sides = placed.select("key", "component").distinct()
-    across = sides.select("key", F.col("component").alias("x")).join(
-        sides.select("key", F.col("component").alias("y")), "key"
+    mixed = small_side(stage(mixed.where("_x <> _y").drop("_x", "_y")))
+    dealt = (
+        placed.join(mixed, ["key", "zone"])
+        .withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", "zone", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "group")
     )
-    across = stage(across.where("x < y"))
-    pairs = (
-        across.join(placed.select("key", F.col("component").alias("x"), F.col("item").alias("a")), ["key", "x"])
-        .join(placed.select("key", F.col("component").alias("y"), F.col("item").alias("b")), ["key", "y"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+    more = (
+        stage(dealt)
+        .join(sets, "item")
+        .groupBy("key", "zone", "x", "y")
+        .applyInArrow(lambda table: _link_groups(table, percent), pair_type)
     )
-    more = stage(confirm(stage(pairs)))
+    more = stage(more)
     if not more.isEmpty():
-        groups = small_side(stage(connected_components(links.union(more)).withColumnRenamed("item", "_item")))
-    return own.join(groups, F.col("first") == F.col("_item"), "left").select(
+        groups = stage(connected_components(links.union(more)).withColumnRenamed("item", "_item"))
+    return own.join(small_side(groups), F.col("first") == F.col("_item"), "left").select(
         "item", F.coalesce("component", "first").alias("component")
     )
