@@ -31,7 +31,7 @@ from fxpulse.sources.documents import stale_forex_payloads as _stale_forex_paylo
 from fxpulse.sources.sinks import import_rates, import_text_rates, publish_messages, read_landed_folder, read_rates
 from fxpulse.sources.tables import read_table, table_exists
 from fxpulse.sources.tick_feed import decode_tick_feed as _decode_tick_feed
-from fxpulse.streaming.tick_stream import read_tick_stream, run_tick_pipeline_to_end
+from fxpulse.streaming.tick_stream import replay_topic
 
 TICK_AS_OF = dt.datetime(2025, 12, 24, tzinfo=dt.timezone.utc)
 RATE_AS_OF = dt.date(2025, 6, 30)
@@ -364,16 +364,7 @@ def arrival_buffer_mean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
-    work = new_work_dir(spark, "tick-stream")
-    # A topic export holds few large files; spread them so parsing is not
-    # confined to a handful of tasks per micro-batch.
-    messages = read_tick_stream(spark, tables_dir, file_glob="tick_feed.parquet").repartition(
-        spark.sparkContext.defaultParallelism
-    )
-    return run_tick_pipeline_to_end(
-        spark, messages, f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoints", WINDOW_SECONDS
-    )
+    return replay_topic(spark, _t(spark, tables_dir, "tick_feed"), new_work_dir(spark, "tick-stream"), WINDOW_SECONDS)
 
 
 def stateful_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

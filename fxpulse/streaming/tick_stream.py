@@ -36,7 +36,9 @@ MICROS = 1_000_000
 # means executors need numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "t array<bigint>, m array<bigint>, parts array<int>, offs array<bigint>"
+STATE_SCHEMA = "t array<bigint>, m array<bigint>"
+#: Stands for a price that doesn't fit its column; prices are positive.
+NO_PRICE = -1
 OUT_SCHEMA = (
     "kafka_partition int, kafka_offset bigint, coin string, pair string, m bigint, "
     "event_time timestamp, source string, vwap_m bigint"
@@ -46,6 +48,7 @@ OUT_SCHEMA = (
 def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new: np.ndarray, window_us: int):
     """Means (in millionths, half up) for new ticks appended to a FIFO buffer.
 
+    Ticks without a price (``NO_PRICE``) pass through the buffer but don't count.
     ``t_buf``/``m_buf`` is the buffer carried from earlier batches (its front
     is the current pointer), ``t_new``/``m_new`` the new ticks in arrival order.
     Returns (means with None below 2 ticks, index of the new buffer's front in
@@ -58,10 +61,12 @@ def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new:
     suffix_min = np.minimum.accumulate(order[::-1])[::-1]
     first = suffix_min[np.searchsorted(t_all[order], t_all[nb:] - window_us, side="left")]
     front = np.maximum.accumulate(np.maximum(first, 0))
-    sums = np.concatenate([[0], np.cumsum(m_all.astype(object))])
+    priced = m_all != NO_PRICE
+    sums = np.concatenate([[0], np.cumsum(np.where(priced, m_all, 0).astype(object))])
+    numbers = np.concatenate([[0], np.cumsum(priced)])
     idx = np.arange(nb, n)
     totals = sums[idx + 1] - sums[front]
-    counts = idx + 1 - front
+    counts = numbers[idx + 1] - numbers[front]
     # Exact integer means: sums may exceed 64 bits, so stay in Python ints.
     means = [((2 * int(s) + int(c)) // (2 * int(c))) if c >= 2 else None for s, c in zip(totals, counts)]
     return means, int(front[-1]) if len(front) else 0
@@ -69,18 +74,8 @@ def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new:
 
 def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState, window_us: int) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        t_buf, m_buf, parts, offs = state.get
-    else:
-        t_buf, m_buf, parts, offs = [], [], [], []
-    high = dict(zip(parts or [], offs or []))
-    # A message seen before (same partition, offset at or below the partition's
-    # high-water mark) is a copy of a row already stored.
-    pdf = pdf.drop_duplicates(["kafka_partition", "kafka_offset"])
-    seen = pdf["kafka_partition"].map(high).fillna(-1).astype("int64")
-    pdf = pdf[pdf["kafka_offset"] > seen].sort_values(["_arr", "kafka_partition", "kafka_offset"], kind="stable")
-    if pdf.empty:
-        return
+    t_buf, m_buf = state.get if state.exists else ([], [])
+    pdf = pdf.sort_values(["_arr", "kafka_partition", "kafka_offset"], kind="stable")
     means, front = buffer_means(
         np.asarray(t_buf or [], dtype=np.int64),
         np.asarray(m_buf or [], dtype=np.int64),
@@ -90,9 +85,7 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState, window_us:
     )
     t_all = list(t_buf or []) + pdf["_t"].astype("int64").tolist()
     m_all = list(m_buf or []) + pdf["_m"].astype("int64").tolist()
-    for p, o in pdf.groupby("kafka_partition")["kafka_offset"].max().items():
-        high[int(p)] = max(int(o), high.get(int(p), -1))
-    state.update((t_all[front:], m_all[front:], list(high.keys()), list(high.values())))
+    state.update((t_all[front:], m_all[front:]))
     yield pd.DataFrame(
         {
             "kafka_partition": pdf["kafka_partition"].astype("int32").to_numpy(),
@@ -120,7 +113,7 @@ def stateful_trailing_mean(ticks: DataFrame, window_seconds: int = 60) -> DataFr
         "source",
         F.unix_micros("broker_time").alias("_arr"),
         F.unix_micros("event_time").alias("_t"),
-        (F.col("price_usd") * F.lit(MICROS)).cast("long").alias("_m"),
+        F.coalesce((F.col("price_usd") * F.lit(MICROS)).cast("long"), F.lit(NO_PRICE)).alias("_m"),
     )
 
     def advance(key, batches, state):
@@ -129,7 +122,7 @@ def stateful_trailing_mean(ticks: DataFrame, window_seconds: int = 60) -> DataFr
     out = prepared.groupBy("coin").applyInPandasWithState(
         advance, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    price = (F.col("m").cast("decimal(20,0)") / F.lit(MICROS)).cast(PRICE)
+    price = F.when(F.col("m") != NO_PRICE, (F.col("m").cast("decimal(20,0)") / F.lit(MICROS)).cast(PRICE))
     vwap = (F.col("vwap_m").cast("decimal(20,0)") / F.lit(MICROS)).cast(PRICE)
     return out.select(
         "kafka_partition",
@@ -148,7 +141,8 @@ def read_tick_stream(
     path: str | None = None,
     file_glob: str | None = None,
     kafka_options: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = 64,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: str = "1g",
     max_offsets_per_trigger: int = 5_000_000,
 ) -> DataFrame:
     """The price topic as a stream in the topic-export shape.
@@ -156,7 +150,7 @@ def read_tick_stream(
     With ``kafka_options`` (bootstrap servers, subscribe) it reads from the
     earliest offset; otherwise it reads Parquet files of topic rows from
     ``path`` (optionally only files matching ``file_glob``). Micro-batches are
-    capped in files or offsets, which bounds what one coin's state step holds.
+    capped in bytes (or files) or offsets, which bounds what one coin's state step holds.
     """
     if kafka_options is not None:
         raw = (
@@ -179,6 +173,8 @@ def read_tick_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 
@@ -189,15 +185,22 @@ def start_tick_pipeline(
     checkpoint_path: str,
     window_seconds: int = 60,
     available_now: bool = True,
+    unique_messages: bool = False,
 ):
     """Start the consumer: enriched ticks to ``output_path``, rejects to
     ``quarantine_path``. Returns the two streaming queries.
 
     ``available_now`` replays everything available as one bounded run and
-    stops; otherwise the queries run continuously.
+    stops; otherwise the queries run continuously. Files may hold a message
+    more than once, also in later ones, so the (partition, offset) of every
+    accepted tick is remembered and copies are left out. A broker delivers each
+    offset once: pass ``unique_messages`` there, which needs no such memory.
     """
     validated = validate_ticks(decode_messages(messages))
-    enriched = stateful_trailing_mean(raw_tick_rows(validated, keep_arrival=True), window_seconds).withColumns(
+    ticks = raw_tick_rows(validated, keep_arrival=True)
+    if not unique_messages:
+        ticks = ticks.dropDuplicates(["kafka_partition", "kafka_offset"])
+    enriched = stateful_trailing_mean(ticks, window_seconds).withColumns(
         {"ingested_at": F.current_timestamp(), "processed_at": F.current_timestamp()}
     )
 
@@ -224,3 +227,30 @@ def run_tick_pipeline_to_end(
     for query in start_tick_pipeline(messages, output_path, quarantine_path, checkpoint_path, window_seconds):
         query.awaitTermination()
     return spark.read.parquet(output_path)
+
+
+def replay_topic(
+    spark: SparkSession, topic: DataFrame, folder: str, window_seconds: int = 60, batch_rows: int = 5_000_000
+) -> DataFrame:
+    """Run a stored topic through the consumer in arrival order.
+
+    The topic, in whatever files it is stored, is taken in slices of
+    ``broker_time`` with about ``batch_rows`` messages. Each is written below
+    ``folder`` and consumed before the next, so no file order matters and one
+    coin's share of a batch stays bounded. Returns the stored enriched rows.
+    """
+    at = F.unix_micros("broker_time")
+    slices = max(1, -(-topic.count() // batch_rows))
+    cuts = [i / slices for i in range(1, slices)]
+    edges = topic.select(F.percentile_approx(at, cuts)).first()[0] if cuts else []
+    stored = None
+    for after, upto in zip([None, *edges], [*edges, None]):
+        part = topic if after is None else topic.where(at > after)
+        part = part if upto is None else part.where(at <= upto)
+        part.write.mode("append").parquet(f"{folder}/topic")
+        # A slice is one batch: its files have no order among them.
+        messages = read_tick_stream(spark, f"{folder}/topic", max_files_per_trigger=1_000_000)
+        stored = run_tick_pipeline_to_end(
+            spark, messages, f"{folder}/ticks", f"{folder}/quarantine", f"{folder}/checkpoints", window_seconds
+        )
+    return stored

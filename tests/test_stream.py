@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fxpulse.operators.rolling import trailing_mean_arrival_buffer
 from fxpulse.operators.ticks import raw_tick_rows, validate_ticks
 from fxpulse.sources.tick_feed import decode_tick_feed
-from fxpulse.streaming.tick_stream import read_tick_stream, run_tick_pipeline_to_end
+from fxpulse.streaming.tick_stream import read_tick_stream, replay_topic, run_tick_pipeline_to_end
 from tests.conftest import tables_dir
 
 COLS = ["kafka_partition", "kafka_offset", "coin", "pair", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"]
@@ -100,3 +100,40 @@ def test_copies_in_later_batches_are_stored_once(spark):
     last = {r.kafka_offset: r for r in stored.collect()}
     # Offset 5 repeats offset 4's value: mean of the six ticks 100..104 and 104.
     assert str(last[5].vwap_1min) == "102.333333"
+
+
+TOPIC = "kafka_partition int, kafka_offset bigint, msg_key string, msg_value string, broker_time timestamp, topic string"
+
+
+def _message(offset, second, price):
+    """A topic row made up for the test."""
+    import datetime as dt
+
+    value = f'{{"coin": "BTC", "price_usd": {price}, "pair": "BTC/USD", "timestamp": "2024-01-15T08:00:{second:02d}+00:00"}}'
+    at = dt.datetime(2024, 1, 15, 8, 0, second, tzinfo=dt.timezone.utc)
+    return (0, offset, "BTC", value, at, "prices")
+
+
+def test_offsets_out_of_order_copies_and_a_price_that_does_not_fit(spark):
+    files = [[_message(i, i, 100) for i in range(5, 10)], [_message(i, i, 100) for i in range(5)]]
+    files[1] += [_message(7, 7, 100), _message(20, 20, "1e13"), _message(21, 21, 101)]
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.parquet(f"{work}/slice{i}")
+    for i in range(2):  # the second run goes on from the first one's checkpoint
+        _stage_files([f"{work}/slice{i}"], f"{work}/topic/{i}")
+        messages = read_tick_stream(spark, f"{work}/topic/*", max_files_per_trigger=1)
+        stored = run_tick_pipeline_to_end(spark, messages, f"{work}/ticks", f"{work}/q", f"{work}/c")
+    rows = {r.kafka_offset: r for r in stored.collect()}
+    assert stored.count() == len(rows) == 12
+    assert rows[20].price_usd is None and str(rows[20].vwap_1min) == "100.000000"
+    assert str(rows[21].vwap_1min) == "100.090909"  # ten ticks at 100 and one at 101
+
+
+def test_topic_folder_replays_in_arrival_order(spark):
+    feed = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "tick_feed.parquet"))
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    feed.repartition(6).write.parquet(f"{work}/tick_feed.parquet")
+    topic = spark.read.parquet(f"{work}/tick_feed.parquet")
+    stored = replay_topic(spark, topic, work, batch_rows=-(-feed.count() // 3))
+    assert sorted(tuple(r) for r in stored.select(*COLS).collect()) == _batch_truth(feed)
