@@ -13,14 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bare NaN/Infinity token in value position (after ':', ',' or '[').
-NON_FINITE_TOKEN = r"(?<=[:,\[]\s{0,16})(?<sign>-?)(?:NaN|Infinity)(?=\s*[,}\]])"
+NON_FINITE_TOKEN = r"(?<lead>[:,\[]\s*)(?<sign>-?)(?:NaN|Infinity)(?=\s*[,}\]])"
 
 NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_json_relaxed(text: Column) -> Column:
     """Variant of ``text``, or null when it is not JSON even with NaN tokens."""
-    relaxed = F.regexp_replace(text, NON_FINITE_TOKEN, "${sign}1e999")
+    relaxed = F.regexp_replace(text, NON_FINITE_TOKEN, "${lead}${sign}1e999")
     return F.coalesce(F.try_parse_json(text), F.try_parse_json(relaxed))
 
 

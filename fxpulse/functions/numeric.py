@@ -62,11 +62,11 @@ def mean_abs(value: Column) -> Column:
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str], fill: float | None = None) -> DataFrame:
-    """Make the named columns double; unusable values become null (or
+    """Make the named columns double; unusable values and NaN become null (or
     ``fill``). Columns the frame does not have are ignored."""
     present = [c for c in columns if c in df.columns]
     casts = {}
     for c in present:
-        value = F.col(c).try_cast("double")
+        value = F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double"))
         casts[c] = value if fill is None else F.coalesce(value, F.lit(float(fill)))
     return df.withColumns(casts) if casts else df

@@ -8,12 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date or date-time that starts with yyyy-MM-dd: optional time with
-# optional seconds and fraction, optional 'Z' or numeric offset.
+# optional seconds and fraction, optional 'Z' or numeric offset. \z, unlike $,
+# doesn't let a line feed follow.
 ISO_TIMESTAMP = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -23,9 +23,17 @@ def _nonzero(c: Column) -> Column:
 
 def _cross_change(n: Column, d: Column, pn: Column, pd: Column) -> Column:
     """Percentage change of n/d against pn/pd from the unrounded ratios:
-    (n*pd - d*pn) * 100 / (d*pn), exact until the final rounding."""
+    (n*pd - d*pn) * 100 / (d*pn), rounded once.
+
+    Spark keeps as many places of a quotient as its operands' precision leaves
+    room for. Narrower operands, where the values fit, leave enough of them for
+    the rounding to 4 places to be the only one."""
     usable = n.isNotNull() & _nonzero(d) & _nonzero(pn) & _nonzero(pd)
-    return F.when(usable, fit(F.try_divide((n * pd - d * pn) * F.lit(100), d * pn), CHANGE))
+    change, base = n * pd - d * pn, d * pn
+    narrow = F.try_divide(change.try_cast("decimal(23,12)"), base.try_cast("decimal(23,12)"))
+    # Six places of the ratio are four of the percentage.
+    percent = F.round(narrow, 6).try_cast("decimal(16,6)") * F.lit(100)
+    return F.when(usable, fit(F.coalesce(percent, F.try_divide(change * F.lit(100), base)), CHANGE))
 
 
 def snapshot_with_crosses(

@@ -189,7 +189,7 @@ def trailing_mean_arrival_buffer(
     p = F.col(price)
     scanned = (
         with_first.withColumn("_j_local", F.max("_first").over(in_bucket))
-        .withColumn("_s_local", F.sum(p).over(in_bucket))
+        .withColumn("_s_local", F.sum(F.coalesce(p, F.lit(0))).over(in_bucket))
         .withColumn("_n_local", F.count(p).over(in_bucket))
     )
     earlier = Window.partitionBy(key).orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1)
@@ -215,8 +215,8 @@ def trailing_mean_arrival_buffer(
     front = cumulative.select(
         F.col(key).alias("_fkey"),
         F.col("_arr").alias("_farr"),
-        (F.col("_cs") - p).alias("_fs"),
-        (F.col("_cn") - 1).alias("_fn"),
+        (F.col("_cs") - F.coalesce(p, F.lit(0))).alias("_fs"),
+        (F.col("_cn") - p.isNotNull().cast("long")).alias("_fn"),
     )
     joined = cumulative.join(
         front, (F.col(key) == F.col("_fkey")) & (F.col("_j") == F.col("_farr")), "inner"

@@ -87,6 +87,10 @@ def tick_reject_counts(validated: DataFrame) -> DataFrame:
     )
 
 
+#: A decimal number, with or without exponent.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def spot_quotes_to_ticks(responses: DataFrame, source: str = DEFAULT_TICK_SOURCE) -> DataFrame:
     """Ticks from successful spot-price responses, stamped with the fetch time.
 
@@ -97,20 +101,20 @@ def spot_quotes_to_ticks(responses: DataFrame, source: str = DEFAULT_TICK_SOURCE
     doc = J.parse_json_relaxed(F.col("body"))
     data = J.field(doc, "data")
     amount = J.field(data, "amount")
+    text = F.trim(J.as_text(amount))
     amount_value = F.when(
-        J.is_object(data) & (J.is_string(amount) | J.is_number(amount)),
-        F.trim(J.as_text(amount)).try_cast("decimal(38,18)"),
+        J.is_object(data) & (J.is_string(amount) | J.is_number(amount)) & text.rlike(NUMBER), text.try_cast("double")
     )
     ticks = (
         responses.dropDuplicates(["response_id"])
         .where(F.col("status_code") == 200)
         .select("response_id", "coin", "requested_at", J.is_object(doc).alias("_obj"), amount_value.alias("_amount"))
-        .where(F.col("_obj") & F.col("_amount").isNotNull())
+        .where(F.col("_obj") & (F.abs("_amount") < float("inf")))
     )
     return ticks.select(
         "response_id",
         "coin",
-        F.col("_amount").cast("double").alias("price_usd"),
+        F.col("_amount").alias("price_usd"),
         F.concat("coin", F.lit("/USD")).alias("pair"),
         F.col("requested_at").alias("event_time"),
         F.lit(source).alias("source"),

@@ -110,8 +110,12 @@ def daily_rates_load(
     day = as_day(run_date)
     docs = _documents_of_day(landed, day)
     stamp = transformed_at if transformed_at is not None else F.localtimestamp()
-    table = read_rates(spark, rates_path)
-    rows = daily_rate_change(cleaned_daily_rates(docs), table).withColumn("transformed_at", stamp)
+    cleaned = _stage(cleaned_daily_rates(docs))
+    # A day's documents carry few rate dates; naming the days before them
+    # keeps the scan to those partitions of the table.
+    before = [r[0] for r in cleaned.select(F.date_sub("rate_date", 1)).distinct().collect() if r[0]]
+    table = read_rates(spark, rates_path).where(F.col("rate_date").isin(before))
+    rows = daily_rate_change(cleaned, table).withColumn("transformed_at", stamp)
     written = _stage(rows.select(*LOAD_COLUMNS))
     write_rates(written.withColumn("id", F.lit(None).cast("long")), rates_path)
 

@@ -26,12 +26,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and accept repeated JSON keys.
 
     Tick times are instants and rate audit times hold UTC wall time; minute
     buckets, calendar days and zone-less timestamp text are all read in UTC.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # As other JSON readers do, take the last value of a repeated key.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -39,12 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs stage intermediate tables and write their outputs below it, so an
-    executor lost mid-job never takes a needed file with it. When the session
-    names no checkpoint folder, one is made below the SQL warehouse folder
-    (shared storage on a cluster) and set as the checkpoint folder.
+    executor lost mid-job never takes a needed file with it. A local session
+    that names no checkpoint folder gets one below its SQL warehouse folder; on
+    a cluster that folder may be on the driver's own disk, so the setting is
+    required there.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         base = f"{warehouse}/fxpulse-checkpoints"
     if not spark.sparkContext.getCheckpointDir():
