@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from fxpulse.llm.common import in_steps, small_side, stage
+from fxpulse.llm.common import WORD, in_steps, small_side, stage
 from fxpulse.llm.minhash import band_keys, low_bits, minima
 from fxpulse.llm.near_copies import group_near_copies
 
@@ -77,13 +77,6 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
                     [pa.array(x, t) for x, t in zip(columns, types)], ["item", "n_shingles", "content", "bands", "bits"]
                 )
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items, texts = (column.to_pylist() for column in batch.columns)
-            for a, b in in_steps([x or "" for x in texts]):
-                found = pa.array([shingle_set(x, words).tobytes() for x in texts[a:b]], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(items[a:b], pa.int64()), found], ["item", "shingles"])
-
     texts = docs.select(F.col("doc_id").cast("long").alias("item"), F.col("text").cast("string"))
     signed = stage(texts.mapInArrow(sign, SIGNED))
     items = signed.where("item IS NOT NULL AND content IS NOT NULL")
@@ -98,11 +91,12 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
         estimate = 1 - differ / MINIMA / 0.75
         return near.where(estimate >= least - 0.2).select("a", "b").distinct()
 
-    def shingles(wanted: DataFrame) -> DataFrame:
+    def wanted_texts(wanted: DataFrame) -> DataFrame:
         found = texts.join(small_side(wanted), F.col("item") == F.col("wanted"), "left_semi")
-        return found.mapInArrow(sets, "item long, shingles binary").where(F.length("shingles") > 0)
+        return found.toDF("item", "text").where(F.col("text").rlike(WORD))
 
-    groups = group_near_copies(items, shingles, percent, screen).distinct().withColumnRenamed("item", "_item")
+    groups = group_near_copies(items, wanted_texts, lambda text: shingle_set(text, words), percent, screen)
+    groups = groups.distinct().withColumnRenamed("item", "_item")
     return signed.join(groups, F.col("item") == F.col("_item"), "left").select(
         F.col("item").alias("doc_id"),
         "n_shingles",

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from fxpulse.llm.common import in_steps, small_side, stage
 from fxpulse.llm.minhash import band_keys, minima
@@ -23,20 +21,19 @@ SIGNED = "doc_id long, line int, content binary, bands array<long>"
 
 
 def _shingle_hashes(text: str) -> np.ndarray:
-    """A 32-bit hash of the ``SHINGLE`` characters from each place on."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    """A 64-bit hash of the ``SHINGLE`` characters from each place on."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     width = 1
     while width < SHINGLE:
-        codes = codes[:-width] * np.uint32(0x9E3779B1) + (codes[width:] ^ (codes[width:] >> np.uint32(15)))
+        codes = codes[:-width] * np.uint64(0x9E3779B97F4A7C15) + (codes[width:] ^ (codes[width:] >> np.uint64(29)))
         width *= 2
-    codes = (codes ^ (codes >> np.uint32(16))) * np.uint32(0x85EBCA6B)
-    return codes ^ (codes >> np.uint32(13))
+    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return codes ^ (codes >> np.uint64(32))
 
 
 def shingle_set(line: str) -> np.ndarray:
-    """Sorted 64-bit hashes of a line's distinct runs of ``SHINGLE`` characters."""
-    runs = {line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
-    return np.sort(np.fromiter((xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) for x in runs), np.uint64, len(runs)))
+    """Sorted hashes of a line's distinct runs of ``SHINGLE`` characters."""
+    return np.unique(_shingle_hashes(line))
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:
@@ -65,30 +62,25 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) ->
                 ends = np.cumsum([len(x) for x in lines])
                 starts = np.append(0, ends[:-1])
                 # Windows that reach into the next line lie between the sets and belong to none.
-                found = minima(_shingle_hashes("".join(lines)), starts, ends - SHINGLE + 1, BANDS * BAND_ROWS)
+                found = minima(_shingle_hashes("".join(lines)).astype(np.uint32), starts, ends - SHINGLE + 1, BANDS * BAND_ROWS)
                 content = [xxh3_128_digest(x.encode("utf-8", "surrogatepass")) for x in lines]
                 keys = band_keys(found, BAND_ROWS)
                 bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel())
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content, pa.binary()), bands]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "content", "bands"])
 
-    @F.pandas_udf(T.BinaryType())
-    def sets(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda x: shingle_set(x).tobytes())
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     signed = texts.mapInArrow(sign, SIGNED)
     items = stage(signed.select(F.struct("doc_id", "line").alias("item"), "content", "bands"))
 
-    def shingles(wanted: DataFrame) -> DataFrame:
+    def wanted_lines(wanted: DataFrame) -> DataFrame:
         of_docs = small_side(stage(wanted.select(F.col("wanted.doc_id").alias("doc_id")).distinct()))
         lines = texts.join(of_docs, "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         lines = lines.select(F.struct("doc_id", "line").alias("item"), "text")
-        lines = lines.join(small_side(wanted), F.col("item") == F.col("wanted"), "left_semi").dropDuplicates(["item"])
-        return lines.select("item", sets("text").alias("shingles"))
+        return lines.join(small_side(wanted), F.col("item") == F.col("wanted"), "left_semi")
 
-    return group_near_copies(items, shingles, percent).where("item <> component").select("item.*").distinct()
+    return group_near_copies(items, wanted_lines, shingle_set, percent).where("item <> component").select("item.*").distinct()
 
 
 def dedup_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:

@@ -29,13 +29,9 @@ from fxpulse.llm.components import connected_components
 BLOCK = 2048
 
 
-def _hashes(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
-
-
-def _link_groups(table: pa.Table, percent: int) -> pa.Table:
+def _link_groups(table: pa.Table, shingles: Callable[[str], np.ndarray], percent: int) -> pa.Table:
     """One link for any two groups of a block with members that are near copies."""
-    sets, own = _hashes(table.column("shingles")), table.column("own").to_numpy()
+    sets, own = [shingles(x) for x in table.column("text").to_pylist()], table.column("own").to_numpy()
     groups = np.unique(table.column("group").to_numpy(), return_inverse=True)[1]
     sizes = np.array([len(x) for x in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -63,7 +59,8 @@ def _link_groups(table: pa.Table, percent: int) -> pa.Table:
 
 def group_near_copies(
     items: DataFrame,
-    shingles: Callable[[DataFrame], DataFrame],
+    texts: Callable[[DataFrame], DataFrame],
+    shingles: Callable[[str], np.ndarray],
     percent: int,
     screen: Callable[[DataFrame, float], DataFrame] = lambda pairs, least: pairs,
 ) -> DataFrame:
@@ -72,8 +69,9 @@ def group_near_copies(
     ``items`` is a staged table of ``item`` (any type that has an order),
     ``content`` (equal for equal sets) and ``bands`` (array of keys). Near
     copies share at least ``percent`` of the union of their sets.
-    ``shingles`` gets a staged table of the column ``wanted`` and returns those
-    ``item``s with ``shingles``, the sorted 64-bit hashes of the set as binary.
+    ``texts`` gets a staged table of the column ``wanted`` and returns those
+    ``item``s with their ``text``; texts travel, as they are much smaller than
+    their sets. ``shingles`` makes a text's set: distinct, sorted 64-bit hashes.
     ``screen`` may drop pairs ``a``, ``b`` that are surely less similar than
     the number it gets.
     """
@@ -89,14 +87,15 @@ def group_near_copies(
     )
     keys = own.where("item = first").select("item", F.explode("bands").alias("key"))
     shared = keys.groupBy(F.col("key").alias("_key")).agg(F.min("item").alias("first"), F.max("item").alias("_last"))
-    shared = small_side(stage(shared.where("first <> _last").drop("_last")))
+    shared = small_side(stage(shared.where("first <> _last").drop("_last")), 600_000)
     members = stage(keys.join(shared, F.col("key") == F.col("_key")).select("key", "item", "first"))
     pair_type = T.StructType([T.StructField(x, members.schema["item"].dataType) for x in ("a", "b")])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
-            for x, y in zip(_hashes(batch.column(2)), _hashes(batch.column(3))):
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                x, y = shingles(x), shingles(y)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 near.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
@@ -105,7 +104,7 @@ def group_near_copies(
     far = max(0.0, percent / 50 - 1)
     stars = members.where("item <> first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()
     stars = stage(screen(stage(stars), far))
-    sets = stage(shingles(stage(members.select(F.col("item").alias("wanted")).distinct())))
+    sets = stage(texts(stage(members.select(F.col("item").alias("wanted")).distinct())))
     full = stars.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
     known = stage(full.mapInArrow(compare, T.StructType(pair_type.fields + [T.StructField("near", T.BooleanType())])))
     links = known.where("near").select("a", "b")
@@ -136,7 +135,7 @@ def group_near_copies(
         stage(dealt)
         .join(sets, "item")
         .groupBy("key", "zone", "x", "y")
-        .applyInArrow(lambda table: _link_groups(table, percent), pair_type)
+        .applyInArrow(lambda table: _link_groups(table, shingles, percent), pair_type)
     )
     more = stage(more)
     if not more.isEmpty():
