@@ -122,9 +122,12 @@ def group_near_copies(
         .select("key", F.explode(zones).alias("zone"), "item", F.xxhash64(F.coalesce("component", "item")).alias("group"))
     )
     mixed = placed.groupBy("key", "zone").agg(
-        F.min("group").alias("_x"), F.max("group").alias("_y"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
+        F.min("group").alias("_x"), F.max("group").alias("_y"), F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("item")).alias("_all")
     )
-    mixed = small_side(stage(mixed.where("_x <> _y").drop("_x", "_y")))
+    # Close relatives share several keys; the same items need to meet only once.
+    once = mixed.where("_x <> _y").groupBy("_n", "_all").agg(F.min(F.struct("key", "zone")).alias("_at"))
+    mixed = once.select("_at.*", F.ceil(F.col("_n") / BLOCK).cast("int").alias("blocks"))
+    mixed = small_side(stage(mixed))
     dealt = (
         placed.join(mixed, ["key", "zone"])
         .withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))

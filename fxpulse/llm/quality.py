@@ -80,7 +80,7 @@ def rule_votes(m: Column) -> list[Column]:
         rule(m["n_shouted"] / words, 0.1, 0.3),
         rule(m["n_marks"] / words, 0.05, 0.2),
         unless_short(rule(m["n_dup_lines"] / words, 0.01, 0.05)),
-        rule(F.abs(m["word_chars"] / words - 6), 3.5, 6),
+        F.when(m["n_words"] == 0, "0").otherwise(rule(F.abs(m["word_chars"] / words - 6), 3.5, 6)),
     ]
 
 
