@@ -1,4 +1,4 @@
-"""Small tables built for the tests (all content made up)."""
+"""Small tables built for the tests: sample API payloads and made-up rows."""
 
 from __future__ import annotations
 
