@@ -17,6 +17,8 @@ from fxpulse.llm.near_copies import group_near_copies
 SHINGLE = 8
 #: 9 bands of 5: of lines with similarity 0.85, 99.5% share a band, of those with 0.9 all but 1 in 3,000.
 BANDS, BAND_ROWS = 9, 5
+#: Characters hashed at once, few enough for the processor's cache.
+HASHED_CHARS = 1 << 17
 SIGNED = "doc_id long, line int, content binary, bands array<long>"
 
 
@@ -49,7 +51,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) ->
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = (column.to_pylist() for column in batch.columns)
-            for a, b in in_steps(texts):
+            for a, b in in_steps(texts, HASHED_CHARS):
                 rows = [
                     (doc_id, i, line)
                     for doc_id, text in zip(ids[a:b], texts[a:b])

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Hashes that one block of signatures holds, longer sets aside.
+BLOCK = 1 << 17
 _ODD = np.random.default_rng(20).integers(0, 1 << 63, 512, dtype=np.uint64) | np.uint64(1)
 
 
 def minima(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
     """``count`` minima of each set ``hashes[start:end]`` (unsigned 32-bit
-    hashes, no set empty), one row a set."""
-    bounds = np.stack([starts, ends], axis=1).ravel()
-    padded = np.append(hashes, np.uint32(0))  # so that the last end is a place too
+    hashes, sets in ascending order, none empty), one row a set."""
     out = np.empty((len(starts), count), np.uint32)
-    for k in range(count):
-        # Multiplying by an odd number permutes the 32-bit numbers; folding the
-        # high bits down first makes the permutations differ in order.
-        permuted = (padded ^ (padded >> np.uint32(k % 15 + 1))) * np.uint32(_ODD[k] & 0xFFFFFFFF)
-        out[:, k] = np.minimum.reduceat(permuted, bounds)[::2]
+    # Blocks of whole sets that stay in the processor's cache for all passes.
+    cuts = np.unique(starts // BLOCK, return_index=True)[1].tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(starts)]):
+        part = np.append(hashes[starts[a] : ends[b - 1]], np.uint32(0))  # so that the last end is a place too
+        bounds = np.stack([starts[a:b], ends[a:b]], axis=1).ravel() - starts[a]
+        permuted = np.empty_like(part)
+        for k in range(count):
+            # Multiplying by an odd number permutes the 32-bit numbers; folding the
+            # high bits down first makes the permutations differ in order.
+            np.right_shift(part, np.uint32(k % 15 + 1), out=permuted)
+            np.bitwise_xor(permuted, part, out=permuted)
+            np.multiply(permuted, np.uint32(_ODD[k] & 0xFFFFFFFF), out=permuted)
+            out[a:b, k] = np.minimum.reduceat(permuted, bounds)[::2]
     return out
 
 
