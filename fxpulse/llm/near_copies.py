@@ -27,15 +27,17 @@ from fxpulse.llm.components import connected_components
 
 #: Items on each side of one block of comparisons.
 BLOCK = 2048
+BLOCK_KEYS = ["key", "zone", "x", "y"]
+#: Rows of small blocks that are handed to Python together, on average.
+LOT = 200
 
 
-def _link_groups(table: pa.Table, shingles: Callable[[str], np.ndarray], percent: int) -> pa.Table:
+def _link_groups(sets: list[np.ndarray], groups: np.ndarray, own: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """One link for any two groups of a block with members that are near copies."""
-    sets, own = [shingles(x) for x in table.column("text").to_pylist()], table.column("own").to_numpy()
-    groups = np.unique(table.column("group").to_numpy(), return_inverse=True)[1]
     sizes = np.array([len(x) for x in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
+    groups = np.unique(groups, return_inverse=True)[1]
     diagonal = own.min() == own.max()
     marked = np.zeros(flat.max() + 1, bool)
     found = []
@@ -52,6 +54,21 @@ def _link_groups(table: pa.Table, shingles: Callable[[str], np.ndarray], percent
         for j in near[np.unique(groups[near], return_index=True)[1]]:
             found.append((i, j))
             groups[groups == groups[j]] = groups[i]
+    return found
+
+
+def _link_blocks(table: pa.Table, shingles: Callable[[str], np.ndarray], percent: int) -> pa.Table:
+    """The links of all blocks in ``table``."""
+    at = np.stack([table.column(x).to_numpy() for x in BLOCK_KEYS])
+    order = np.lexsort(at)
+    changes = np.flatnonzero((np.diff(at[:, order]) != 0).any(axis=0)) + 1
+    texts, groups, own = table.column("text"), table.column("group").to_numpy(), table.column("own").to_numpy()
+    found = []
+    for rows in np.split(order, changes):
+        # Members of one group have nothing to find.
+        if (groups[rows] != groups[rows[0]]).any():
+            sets = [shingles(texts[i].as_py()) for i in rows.tolist()]
+            found += [(rows[i], rows[j]) for i, j in _link_groups(sets, groups[rows], own[rows], percent)]
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     items = table.column("item")
     return pa.table({"a": items.take(pa.array(a)), "b": items.take(pa.array(b))})
@@ -134,11 +151,13 @@ def group_near_copies(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", "zone", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "group")
     )
+    # Most blocks hold a few items: many go into one call.
+    dealt = stage(dealt)
+    lot = F.pmod(F.xxhash64(*BLOCK_KEYS), F.lit(1 + dealt.count() // LOT))
     more = (
-        stage(dealt)
-        .join(sets, "item")
-        .groupBy("key", "zone", "x", "y")
-        .applyInArrow(lambda table: _link_groups(table, shingles, percent), pair_type)
+        dealt.join(sets, "item")
+        .groupBy(lot.alias("lot"))
+        .applyInArrow(lambda table: _link_blocks(table, shingles, percent), pair_type)
     )
     more = stage(more)
     if not more.isEmpty():
