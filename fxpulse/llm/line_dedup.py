@@ -18,19 +18,28 @@ SHINGLE = 8
 #: 9 bands of 5: of lines with similarity 0.85, 99.5% share a band, of those with 0.9 all but 1 in 3,000.
 BANDS, BAND_ROWS = 9, 5
 #: Characters hashed at once, few enough for the processor's cache.
-HASHED_CHARS = 1 << 17
+HASHED_CHARS = 1 << 16
 SIGNED = "doc_id long, line int, content binary, bands array<long>"
 
 
 def _shingle_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of the ``SHINGLE`` characters from each place on."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    room = np.empty_like(codes)  # reused: fresh memory costs more than the arithmetic
+
+    def fold(bits: int, source: np.ndarray) -> np.ndarray:
+        folded = np.right_shift(source, np.uint64(bits), out=room[: len(source)])
+        return np.bitwise_xor(folded, source, out=folded)
+
     width = 1
     while width < SHINGLE:
-        codes = codes[:-width] * np.uint64(0x9E3779B97F4A7C15) + (codes[width:] ^ (codes[width:] >> np.uint64(29)))
+        right = fold(29, codes[width:])
+        codes = codes[:-width]
+        codes *= np.uint64(0x9E3779B97F4A7C15)
+        codes += right
         width *= 2
-    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return codes ^ (codes >> np.uint64(32))
+    np.multiply(fold(32, codes), np.uint64(0xD6E8FEB86659FD93), out=codes)
+    return fold(32, codes)
 
 
 def shingle_set(line: str) -> np.ndarray:

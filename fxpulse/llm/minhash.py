@@ -18,11 +18,12 @@ def minima(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int)
     for a, b in zip(cuts, [*cuts[1:], len(starts)]):
         part = np.append(hashes[starts[a] : ends[b - 1]], np.uint32(0))  # so that the last end is a place too
         bounds = np.stack([starts[a:b], ends[a:b]], axis=1).ravel() - starts[a]
-        permuted = np.empty_like(part)
+        folded, permuted = np.empty_like(part), np.empty_like(part)
         # Multiplying by an odd number permutes the 32-bit numbers; folding the
         # high bits down first makes the permutations differ in order.
         for shift in range(min(count, 15)):
-            folded = part ^ (part >> np.uint32(shift + 1))
+            np.right_shift(part, np.uint32(shift + 1), out=folded)
+            np.bitwise_xor(folded, part, out=folded)
             for k in range(shift, count, 15):
                 np.multiply(folded, np.uint32(_ODD[k] & 0xFFFFFFFF), out=permuted)
                 out[a:b, k] = np.minimum.reduceat(permuted, bounds)[::2]
