@@ -82,16 +82,22 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) ->
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    signed = texts.mapInArrow(sign, SIGNED)
-    items = stage(signed.select(F.struct("doc_id", "line").alias("item"), "content", "bands"))
+    # Single numbers for lines: Spark aggregates those by hash, but has to sort for pairs.
+    items = stage(texts.mapInArrow(sign, SIGNED).withColumn("item", F.monotonically_increasing_id()))
+    places = items.select("item", "doc_id", "line")
 
     def wanted_lines(wanted: DataFrame) -> DataFrame:
-        of_docs = small_side(stage(wanted.select(F.col("wanted.doc_id").alias("doc_id")).distinct()))
+        found = stage(places.join(small_side(wanted), F.col("item") == F.col("wanted")).drop("wanted"))
+        of_docs = small_side(stage(found.select("doc_id").distinct()))
         lines = texts.join(of_docs, "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        lines = lines.select(F.struct("doc_id", "line").alias("item"), "text")
-        return lines.join(small_side(wanted), F.col("item") == F.col("wanted"), "left_semi")
-
-    return group_near_copies(items, wanted_lines, shingle_set, percent).where("item <> component").select("item.*").distinct()
+        return lines.join(small_side(found), ["doc_id", "line"]).select("item", "text")
+
+    groups = group_near_copies(items.select("item", "content", "bands"), wanted_lines, shingle_set, percent)
+    joined = stage(groups.where("item <> component"))
+    members = joined.union(joined.select("component", "component").distinct())
+    found = stage(members.join(places, "item").select("component", F.struct("doc_id", "line").alias("place")))
+    firsts = small_side(stage(found.groupBy("component").agg(F.min("place").alias("first"))))
+    return found.join(firsts, "component").where("place <> first").select("place.*").distinct()
 
 
 def dedup_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:
