@@ -25,7 +25,8 @@ def validate_ticks(decoded: DataFrame, coins: Sequence[str] = TRACKED_COINS) ->
     absent or null); invalid_price (<= 0, NaN or infinite); unknown_coin (not
     exactly one of ``coins``); bad_timestamp (not ISO-8601 starting with
     yyyy-MM-dd). Accepted rows get ``event_time``; an absent source becomes
-    the default stream source. One output row per input row.
+    the default stream source. One output row per input row, with ``msg_value``
+    if the input has it.
     """
     price = F.col("price_usd")
     parsed = parse_iso_instant(F.col("timestamp_text"))
@@ -50,6 +51,7 @@ def validate_ticks(decoded: DataFrame, coins: Sequence[str] = TRACKED_COINS) ->
         F.coalesce(F.col("source"), F.lit(DEFAULT_TICK_SOURCE)).alias("source"),
         F.when(reason.isNull(), parsed).alias("event_time"),
         reason.alias("reject_reason"),
+        *[c for c in decoded.columns if c == "msg_value"],
     )
 
 

@@ -37,7 +37,6 @@ from fxpulse.sources.sinks import (
     import_rates,
     read_rates,
     read_text_rates,
-    replace_partitions,
     write_rates,
     write_text_rates,
 )
@@ -307,7 +306,7 @@ def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Colu
     )
 
 
-# ------------------------------------------------------- crypto snapshot landing
+# ------------------------------------------------------- snapshot documents
 
 
 def crypto_snapshot_entries(responses: DataFrame, coins: Sequence[str] = TRACKED_COINS) -> DataFrame:
@@ -333,23 +332,39 @@ def crypto_snapshot_entries(responses: DataFrame, coins: Sequence[str] = TRACKED
     return per_coin.join(complete, "run_date", "left_semi").select("run_date", "coin", "_e.amount", "_e.base", "_e.currency")
 
 
-def land_crypto_snapshots(
-    entries: DataFrame, landing_path: str, ingested_at: Column | None = None, source: str = "coinbase"
-) -> None:
-    """Write one JSON document per day under ``{landing_path}/run_date=...``,
-    replacing that day's document on a rerun; incomplete days get none."""
-    stamp = ingested_at if ingested_at is not None else F.date_format(F.localtimestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    docs = entries.groupBy("run_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("coin", F.struct("amount", "base", "currency")))).alias("rates")
+def _ingest_time(ingested_at: Column | None) -> Column:
+    return ingested_at if ingested_at is not None else F.date_format(F.localtimestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+
+
+def crypto_snapshot_documents(entries: DataFrame, ingested_at: Column | None = None, source: str = "coinbase") -> DataFrame:
+    """One snapshot document (``source``, ``run_date``, ``body``) per day of
+    ``crypto_snapshot_entries``; null amounts stay in it as nulls."""
+    rates = F.map_from_entries(F.collect_list(F.struct("coin", F.struct("amount", "base", "currency"))))
+    body = F.struct("rates", F.lit("USD").alias("base"), _ingest_time(ingested_at).alias("_ingested_at"), F.lit(source).alias("_source"))
+    return (
+        entries.groupBy("run_date")
+        .agg(rates.alias("rates"))
+        .select(F.lit(source).alias("source"), "run_date", F.to_json(body, {"ignoreNullFields": "false"}).alias("body"))
+    )
+
+
+def forex_snapshot_documents(payloads: DataFrame, ingested_at: Column | None = None, source: str = "frankfurter") -> DataFrame:
+    """One snapshot document per ``run_date`` and rate-service answer ``body``:
+    the answer's own members with the time and source of the ingest. Answers
+    that are no JSON objects give none; of several for one day the greatest text
+    is taken, so reruns agree."""
+    doc = J.parse_json_relaxed(F.col("body"))
+    members = F.try_variant_get(F.when(J.is_object(doc), doc), "$", "map<string,variant>")
+    own = F.map_filter(members, lambda name, _: ~name.isin("_ingested_at", "_source"))
+    added = F.create_map(
+        F.lit("_ingested_at"), _ingest_time(ingested_at).cast("variant"), F.lit("_source"), F.lit(source).cast("variant")
     )
-    out = docs.select(
-        "run_date",
-        "rates",
-        F.lit("USD").alias("base"),
-        stamp.alias("_ingested_at"),
-        F.lit(source).alias("_source"),
+    return (
+        payloads.where(members.isNotNull())
+        .groupBy("run_date")
+        .agg(F.max("body").alias("body"))
+        .select(F.lit(source).alias("source"), "run_date", F.to_json(F.map_concat(own, added), {"ignoreNullFields": "false"}).alias("body"))
     )
-    replace_partitions(out, landing_path, ["run_date"], fmt="json")
 
 
 # ------------------------------------------------------- enriched tick rebuild

@@ -28,7 +28,7 @@ from fxpulse.plans import jobs
 from fxpulse.session import new_work_dir, prepare
 from fxpulse.sources.documents import read_snapshot_documents as _read_snapshot_documents
 from fxpulse.sources.documents import stale_forex_payloads as _stale_forex_payloads
-from fxpulse.sources.sinks import import_rates, import_text_rates, publish_messages, read_landed_folder, read_rates
+from fxpulse.sources.sinks import import_rates, import_text_rates, land_snapshots, publish_messages, read_landed_snapshots, read_rates
 from fxpulse.sources.tables import read_table, table_exists
 from fxpulse.sources.tick_feed import decode_tick_feed as _decode_tick_feed
 from fxpulse.streaming.tick_stream import replay_topic
@@ -223,11 +223,10 @@ def rates_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crypto_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing = f"{new_work_dir(spark, 'landing')}/coinbase"
+    store = new_work_dir(spark, "landing")
     entries = jobs.crypto_snapshot_entries(_t(spark, tables_dir, "spot_responses"))
-    jobs.land_crypto_snapshots(entries, landing)
-    landed = read_landed_folder(spark, landing, "coinbase")
-    return rates.crypto_document_entries(landed)
+    land_snapshots(jobs.crypto_snapshot_documents(entries), store)
+    return rates.crypto_document_entries(read_landed_snapshots(spark, store))
 
 
 # ------------------------------------------------------------ rate table reads

@@ -98,6 +98,7 @@ RATES = T.StructType(
 )
 
 RATE_COLUMNS = [f.name for f in RATES.fields]
+RAW_COLUMNS = [f.name for f in TICK_ROWS.fields]
 ENRICHED_COLUMNS = [f.name for f in TICK_ROWS_ENRICHED.fields]
 
 TABLE_SCHEMAS = {

@@ -24,7 +24,7 @@ DECODED_COLUMNS = [
 ]
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed tick fields and a ``malformed`` flag for each message row.
 
     A message is malformed when its value is null, not JSON or not a JSON
@@ -32,6 +32,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Infinity count) nor null, or when coin, pair, timestamp or source is
     present and neither a string nor null. Malformed rows carry null tick
     fields; extra fields are ignored. Works on batch and streaming input.
+    ``keep_text`` also keeps ``msg_value``.
     """
     text = F.col("msg_value")
     doc = F.col("_doc")
@@ -71,6 +72,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             F.when(F.col("_ok"), text_field("timestamp")).alias("timestamp_text"),
             F.when(F.col("_ok"), text_field("source")).alias("source"),
             (~F.col("_ok")).alias("malformed"),
+            *(["msg_value"] if keep_text else []),
         )
     )
 

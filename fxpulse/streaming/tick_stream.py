@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fxpulse.functions.numeric import pct_change
 from fxpulse.operators.ticks import raw_tick_rows, rejected, validate_ticks
-from fxpulse.schemas import PRICE, TICK_FEED
+from fxpulse.schemas import ENRICHED_COLUMNS, PRICE, RAW_COLUMNS, TICK_FEED
 from fxpulse.sources.tick_feed import decode_messages
 
 MICROS = 1_000_000
@@ -142,7 +142,7 @@ def read_tick_stream(
     file_glob: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str = "1g",
+    max_bytes_per_trigger: int = 1 << 30,
     max_offsets_per_trigger: int = 5_000_000,
 ) -> DataFrame:
     """The price topic as a stream in the topic-export shape.
@@ -174,7 +174,7 @@ def read_tick_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -187,8 +187,8 @@ def start_tick_pipeline(
     available_now: bool = True,
     unique_messages: bool = False,
 ):
-    """Start the consumer: enriched ticks to ``output_path``, rejects to
-    ``quarantine_path``. Returns the two streaming queries.
+    """Start the consumer: enriched ticks to ``output_path``, rejects with
+    their message text to ``quarantine_path``. Returns the two streaming queries.
 
     ``available_now`` replays everything available as one bounded run and
     stops; otherwise the queries run continuously. Files may hold a message
@@ -196,7 +196,7 @@ def start_tick_pipeline(
     accepted tick is remembered and copies are left out. A broker delivers each
     offset once: pass ``unique_messages`` there, which needs no such memory.
     """
-    validated = validate_ticks(decode_messages(messages))
+    validated = validate_ticks(decode_messages(messages, keep_text=True))
     ticks = raw_tick_rows(validated, keep_arrival=True)
     if not unique_messages:
         ticks = ticks.dropDuplicates(["kafka_partition", "kafka_offset"])
@@ -214,6 +214,18 @@ def start_tick_pipeline(
     return start(enriched, output_path, "enriched"), start(rejected(validated), quarantine_path, "quarantine")
 
 
+def tick_tables(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The consumer's stored rows as the tables of raw and of enriched ticks,
+    in the shape that the dashboard's queries read.
+
+    Ids are unique and grow with the offset, so later ticks of a topic partition
+    have higher ones. These tables have no room for ticks whose price doesn't fit
+    its column; those stay in the stored rows only.
+    """
+    rows = stored.where("price_usd IS NOT NULL").withColumn("id", F.shiftleft("kafka_offset", 16) + F.col("kafka_partition"))
+    return rows.select(*RAW_COLUMNS), rows.select(*ENRICHED_COLUMNS)
+
+
 def run_tick_pipeline_to_end(
     spark: SparkSession,
     messages: DataFrame,

@@ -2,14 +2,15 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from fxpulse.operators.rates import rate_nan_cleanup
+from fxpulse.operators.rates import clean_forex_rates, rate_nan_cleanup
 from fxpulse.plans import jobs
 from fxpulse.schemas import SPOT_RESPONSES
-from fxpulse.sources.sinks import read_landed_folder, read_rates, read_text_rates, write_text_rates
+from fxpulse.sources.sinks import land_snapshots, read_landed_snapshots, read_rates, read_text_rates, write_text_rates
 from tests.fixtures import landed, rate_history
 
 D = dt.date.fromisoformat
@@ -110,7 +111,7 @@ def test_crypto_snapshot_landing(spark):
         (1, "BTC", t, 200, body("BTC", "45000.50"), 1),
         (2, "ETH", t, 503, None, 1),
         (3, "ETH", t + dt.timedelta(seconds=5), 200, body("ETH", "2500.00"), 2),
-        (4, "SOL", t, 200, body("SOL", "n/a"), 1),
+        (4, "SOL", t, 200, body("SOL", None), 1),
         (5, "BTC", t + dt.timedelta(hours=6), 200, body("BTC", "45100.00"), 1),
         (5, "BTC", t + dt.timedelta(hours=6), 200, body("BTC", "45100.00"), 1),
         (6, "BTC", t + dt.timedelta(days=1), 200, body("BTC", "1"), 1),
@@ -119,14 +120,34 @@ def test_crypto_snapshot_landing(spark):
     ]
     responses = spark.createDataFrame(rows, SPOT_RESPONSES)
     entries = {(r.run_date, r.coin): r.amount for r in jobs.crypto_snapshot_entries(responses).collect()}
-    assert entries == {(D("2024-01-17"), "BTC"): "45100.00", (D("2024-01-17"), "ETH"): "2500.00", (D("2024-01-17"), "SOL"): "n/a"}
-    landing = tempfile.mkdtemp(prefix="/tmp/run-") + "/coinbase"
-    jobs.land_crypto_snapshots(jobs.crypto_snapshot_entries(responses), landing)
-    jobs.land_crypto_snapshots(jobs.crypto_snapshot_entries(responses), landing)
-    docs = read_landed_folder(spark, landing, "coinbase").collect()
-    assert [d.object_key for d in docs] == ["coinbase/2024-01-17.json"]
-    doc = json.loads(docs[0].body)
-    assert doc["base"] == "USD" and doc["_source"] == "coinbase" and doc["rates"]["SOL"]["amount"] == "n/a"
+    assert entries == {(D("2024-01-17"), "BTC"): "45100.00", (D("2024-01-17"), "ETH"): "2500.00", (D("2024-01-17"), "SOL"): None}
+    store = tempfile.mkdtemp(prefix="/tmp/run-")
+    for stamp in ("2024-01-17T09:00:00", "2024-01-17T10:00:00"):  # the rerun replaces the day
+        land_snapshots(jobs.crypto_snapshot_documents(jobs.crypto_snapshot_entries(responses), F.lit(stamp)), store)
+    assert os.listdir(store) == ["coinbase"]
+    (doc,) = read_landed_snapshots(spark, store).collect()
+    assert (doc.object_key, doc.source) == ("coinbase/2024-01-17.json", "coinbase")
+    doc = json.loads(doc.body)
+    assert doc["base"] == "USD" and doc["_source"] == "coinbase" and doc["_ingested_at"] == "2024-01-17T10:00:00"
+    assert doc["rates"]["SOL"] == {"amount": None, "base": "SOL", "currency": "USD"}
+
+
+def test_forex_snapshots_land_and_load(spark):
+    # Answers of a rate service made up for the test; the last is cut off.
+    answers = [
+        (D("2024-01-17"), '{"amount": 1.0, "base": "EUR", "date": "2024-01-17", "rates": {"USD": 1.0877, "GBP": null}, "_source": "x"}'),
+        (D("2024-01-18"), '{"amount": 1.0, "base": "EUR", "rates": {"USD": 1.0'),
+    ]
+    payloads = spark.createDataFrame(answers, "run_date date, body string")
+    store = tempfile.mkdtemp(prefix="/tmp/run-")
+    land_snapshots(jobs.forex_snapshot_documents(payloads), store)
+    landed = read_landed_snapshots(spark, store)
+    (doc,) = landed.collect()
+    body = json.loads(doc.body)
+    assert doc.object_key == "frankfurter/2024-01-17.json"
+    assert body["_source"] == "frankfurter" and body["_ingested_at"] and body["rates"] == {"USD": 1.0877, "GBP": None}
+    (rate,) = clean_forex_rates(landed).collect()
+    assert (rate.currency_pair, float(rate.rate), rate.rate_date) == ("EUR/USD", 1.0877, D("2024-01-17"))
 
 
 def test_repair_reaches_rows_without_date_or_source(spark):
@@ -151,8 +172,6 @@ def test_backfill_reads_previous_rates_without_source(spark):
 
 
 def test_freshness_run_fails_on_the_first_failed_check(spark):
-    import os
-
     import pytest as _pytest
 
     from fxpulse.plans import reports

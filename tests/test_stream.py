@@ -8,9 +8,10 @@ import time
 from pyspark.sql import functions as F
 
 from fxpulse.operators.rolling import trailing_mean_arrival_buffer
+from fxpulse.operators.tick_queries import latest_ticks, recent_tick_count
 from fxpulse.operators.ticks import raw_tick_rows, validate_ticks
 from fxpulse.sources.tick_feed import decode_tick_feed
-from fxpulse.streaming.tick_stream import read_tick_stream, replay_topic, run_tick_pipeline_to_end
+from fxpulse.streaming.tick_stream import read_tick_stream, replay_topic, run_tick_pipeline_to_end, tick_tables
 from tests.conftest import tables_dir
 
 COLS = ["kafka_partition", "kafka_offset", "coin", "pair", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"]
@@ -129,6 +130,22 @@ def test_offsets_out_of_order_copies_and_a_price_that_does_not_fit(spark):
     assert rows[20].price_usd is None and str(rows[20].vwap_1min) == "100.000000"
     assert str(rows[21].vwap_1min) == "100.090909"  # ten ticks at 100 and one at 101
 
+    raw, enriched = tick_tables(stored)
+    assert [latest.price_usd for latest in latest_ticks(enriched, 3).collect()] == [101]
+    assert recent_tick_count(raw, _message(0, 59, 1)[4]).first()[0] == 11
+    assert raw.select("id").distinct().count() == 11
+
+
+def test_quarantine_keeps_the_message(spark):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    # Topic rows made up for the test; the second is cut off on purpose.
+    good = _message(0, 0, 100)
+    bad = (*_message(1, 1, 100)[:3], '{"coin": "BT', *good[4:])
+    spark.createDataFrame([good, bad], TOPIC).write.parquet(f"{work}/topic")
+    run_tick_pipeline_to_end(spark, read_tick_stream(spark, f"{work}/topic"), f"{work}/ticks", f"{work}/q", f"{work}/c")
+    kept = spark.read.parquet(f"{work}/q").collect()
+    assert [(r.kafka_offset, r.reject_reason, r.msg_value) for r in kept] == [(1, "malformed", '{"coin": "BT')]
+
 
 def test_topic_folder_replays_in_arrival_order(spark):
     feed = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "tick_feed.parquet"))
