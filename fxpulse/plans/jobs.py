@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxpulse.functions import json as J
-from fxpulse.functions.numeric import is_nan_text, pct_change, positive_or_null
+from fxpulse.functions.numeric import decimal_from_text, is_nan_text, pct_change, positive_or_null
 from fxpulse.functions.times import as_day
 from fxpulse.operators.cross import backfill_cross_rates
 from fxpulse.operators.rates import (
@@ -69,10 +69,8 @@ def import_rate_history(spark: SparkSession, history: DataFrame, rates_path: str
     typed = typed_rate_history(history)
     import_rates(typed, rates_path)
     table = read_rates(spark, rates_path)
-    unusable = (
-        history.where(F.col("rate").isNotNull())
-        .join(typed.where(F.col("rate").isNull()).select("id"), "id", "left_semi")
-        .select("id", "currency_pair", "rate_date", "source", F.col("rate").alias("rate_text"))
+    unusable = history.where(F.col("rate").isNotNull() & decimal_from_text(F.col("rate")).isNull()).select(
+        "id", "currency_pair", "rate_date", "source", F.col("rate").alias("rate_text")
     )
     return ImportResult(table, unusable)
 

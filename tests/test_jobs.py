@@ -70,6 +70,19 @@ def test_missing_documents_are_reported_and_delete_nothing(spark):
     assert _table(spark, path) == before
 
 
+def test_import_and_load_report_what_they_could_not_use(spark):
+    # Unusable rates made up for the test.
+    extra = [("EUR/CHF", "EUR", "CHF", text, None, None, D("2024-01-12"), "frankfurter", None, None) for text in ("NaN", "", None)]
+    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/rates"
+    result = jobs.import_rate_history(spark, rate_history(spark, extra), path)
+    assert sorted(r.rate_text for r in result.unusable_rates.collect()) == ["", "NaN"]
+    assert result.table.where("currency_pair = 'EUR/CHF' AND rate IS NULL").count() == 3
+    docs = landed(spark, [("frankfurter/2024-01-17.json", _forex("2024-01-17", {"USD": 1.21, "GBP": -1, "JPY": None}), None)])
+    load = jobs.daily_rates_load(spark, docs, path, "2024-01-17")
+    assert {r.entry_key: r.reason for r in load.rejects.collect()} == {"GBP": "not_positive", "JPY": "missing_value"}
+    assert load.missing_documents == ["coinbase/2024-01-17.json"]
+
+
 def test_backfill_equals_day_by_day_loads(spark):
     docs = landed(spark, DOCS)
     stepwise = _fresh(spark)
