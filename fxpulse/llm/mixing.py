@@ -5,16 +5,18 @@ copies. The rest of the target, a share p of the source, goes to documents in
 Pareto order: a document with random odds u / (1 - u) and inclusion odds
 p / (1 - p) ranks by their quotient, and places go to the lowest ranks until
 the source's words are used up. The sample thus has a fixed size in words, not
-an expected one. The gap before a document too long for the last place is filled with
-shorter ones.
+an expected one. A document longer than what is still open is passed over and
+places go on in rank order, until no document left fits.
 
 Everything is DataFrame functions. Ranks are cut by 4,096 rank bands of each
-source, so no source, however large, is sorted in one task: only the band in
-which the target falls is ordered.
+source, so no source, however large, is sorted in one task: only the band with
+the first document that doesn't fit is ordered.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,43 @@ def cycling_weights(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     return sizes.withColumn("weight", (F.row_number().over(order) - 1) % cycle + 1)
 
 
+def _cuts(ranked: DataFrame, places: DataFrame) -> DataFrame:
+    """Which documents get the places of their source: one row a source with
+    ``_cut_source`` and ``_cuts``, an array of ``open`` and ``until``.
+
+    A document has a place if, for any of them, its size is at most ``open``
+    and its ``_key`` comes before ``until`` (null: all do). ``places`` has
+    ``_source`` and ``_open``, the words to place. Each pass over the documents
+    places those up to the first that doesn't fit. That one and all longer ones
+    are out from then on, which about halves the open words a pass.
+    """
+    before = Window.partitionBy("_at").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("_at").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.lit(None).cast(ranked.schema["_key"].dataType)
+    todo = stage(places.select(F.col("_source").alias("_at"), "_open", first.alias("_from")))
+    passes = []
+    while True:
+        fits = F.col("size").between(1, F.col("_open")) & F.coalesce(F.col("_key") > F.col("_from"), F.lit(True))
+        left = ranked.join(small_side(todo), F.col("_source").eqNullSafe(F.col("_at"))).where(fits)
+        bands = left.groupBy("_at", "_open", "_band").agg(F.sum("size").alias("_words"))
+        bands = bands.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
+        full = F.when(F.col("_before") + F.col("_words") > F.col("_open"), F.struct("_band", "_before"))
+        cut = stage(bands.groupBy("_at", "_open").agg(F.min(full).alias("_cut")))
+        passes.append(cut.where("_cut IS NULL").select("_at", "_open", first.alias("_until")))
+        cut = cut.where("_cut IS NOT NULL").select(F.col("_at").alias("_cut_at"), "_cut.*").withColumnRenamed("_band", "_cut_band")
+        if cut.isEmpty():
+            break
+        here = F.col("_at").eqNullSafe(F.col("_cut_at")) & (F.col("_band") == F.col("_cut_band"))
+        rest = F.col("_open") - F.col("_before") - F.sum("size").over(so_far)
+        stops = left.join(small_side(cut), here).withColumn("_rest", rest).where("_rest < 0")
+        stops = stops.groupBy("_at", "_open").agg(F.min(F.struct("_key", (F.col("_rest") + F.col("size")).alias("rest"))).alias("_stop"))
+        stops = stage(stops)
+        passes.append(stops.select("_at", "_open", F.col("_stop._key").alias("_until")))
+        todo = stops.select("_at", F.col("_stop.rest").alias("_open"), F.col("_stop._key").alias("_from"))
+    cuts = reduce(DataFrame.union, passes).groupBy(F.col("_at").alias("_cut_source"))
+    return stage(cuts.agg(F.collect_list(F.struct(F.col("_open").alias("open"), F.col("_until").alias("until"))).alias("_cuts")))
+
+
 def mix_sources(sized: DataFrame, weigh=cycling_weights, max_repeats: float = 3.0, seed: int = 7) -> DataFrame:
     """How often the mix takes each document.
 
@@ -67,9 +106,11 @@ def mix_sources(sized: DataFrame, weigh=cycling_weights, max_repeats: float = 3.
     ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (its
     source's) and ``copies``. Ranks come from a hash of ``doc_id`` and
     ``seed``, so reruns agree; rows that share an id are ranked together.
-    Documents of size 0 get the sure copies only. An empty table gives none.
+    Documents of size 0 take up no place and go with those ranked around them.
+    An empty table gives none.
     """
-    sized = stage(sized.select(F.col("doc_id").cast("long"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")))
+    sized = sized.select(F.col("doc_id").cast("long"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    sized = stage(sized.withColumn("_row", F.monotonically_increasing_id()))
     sources = stage(
         source_targets(weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), max_repeats)
         .withColumn("_rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
@@ -82,59 +123,12 @@ def mix_sources(sized: DataFrame, weigh=cycling_weights, max_repeats: float = 3.
     ranked = (
         sized.join(small_side(sources), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_rank", u / (1 - u) * (1 - F.col("_p")) / F.greatest("_p", F.lit(1e-12)))
-        .withColumn("_band", F.floor(F.col("_rank") / (1 + F.col("_rank")) * RANK_BANDS).cast("int"))
-    )
-    before = Window.partitionBy("_source").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
-        ranked.groupBy("_source", "_places", "_band")
-        .agg(F.sum("size").alias("_words"))
-        .withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
-        .where((F.col("_before") <= F.col("_places")) & (F.col("_before") + F.col("_words") > F.col("_places")))
-        .select(F.col("_source").alias("_cut_source"), F.col("_band").alias("_cut"), "_before")
-    )
-    cut = stage(cut)
-    banded = ranked.join(small_side(cut), F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
-    # Inside the band of the cut, places go by rank while they last.
-    so_far = Window.partitionBy("_source").orderBy("_rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    last_band = stage(
-        banded.where(F.col("_band") == F.col("_cut"))
-        .withColumn("_gap", F.col("_places") - F.col("_before") - F.sum("size").over(so_far))
-        .select("_source", "_rank", "doc_id", "size", "_gap")
-    )
-    fit = last_band.groupBy("_source").agg(
-        F.max(F.when(F.col("_gap") >= 0, F.struct("_rank", "doc_id"))).alias("_last"),
-        F.coalesce(F.min(F.when(F.col("_gap") >= 0, F.col("_gap"))), F.max(F.col("_gap") + F.col("size"))).alias("_open"),
-    )
-    fit = small_side(stage(fit.withColumnRenamed("_source", "_fit_source")))
-    placed = banded.join(fit, F.col("_source").eqNullSafe(F.col("_fit_source")), "left").withColumn(
-        "_in",
-        (F.col("_p") > 0)
-        & (
-            F.col("_cut").isNull()
-            | (F.col("_band") < F.col("_cut"))
-            | ((F.col("_band") == F.col("_cut")) & F.coalesce(F.struct("_rank", "doc_id") <= F.col("_last"), F.lit(False)))
-        ),
-    )
-    # What is still open goes to unplaced documents, at most one of each doubling
-    # of size, the largest that fits first.
-    spare = (
-        placed.where(~F.col("_in") & (F.col("_p") > 0) & (F.col("size") > 0) & (F.col("size") <= F.col("_open")))
-        .groupBy("_source", "_open", F.floor(F.log2("size")).alias("_class"))
-        .agg(F.min(F.struct("_rank", "doc_id", "size")).alias("_best"))
-        .groupBy(F.col("_source").alias("_gap_source"), "_open")
-        .agg(F.sort_array(F.collect_list(F.struct("_best.size", "_best.doc_id")), asc=False).alias("_spare"))
-    )
-    nothing = F.struct(F.col("_open").alias("open"), F.array().cast("array<long>").alias("ids"))
-    filled = F.aggregate(
-        "_spare",
-        nothing,
-        lambda done, x: F.when(
-            x["size"] <= done["open"],
-            F.struct((done["open"] - x["size"]).alias("open"), F.array_append(done["ids"], x["doc_id"]).alias("ids")),
-        ).otherwise(done),
+        .withColumn("_key", F.struct("_rank", "doc_id", "size", "_row"))
+        # Ranks rise with u inside a source, so these bands are of equal size.
+        .withColumn("_band", F.floor(u * RANK_BANDS).cast("int"))
     )
-    closing = small_side(stage(spare.select("_gap_source", filled["ids"].alias("_closing"))))
-    chosen = F.col("_in") | F.coalesce(F.array_contains("_closing", F.col("doc_id")), F.lit(False))
-    return placed.join(closing, F.col("_source").eqNullSafe(F.col("_gap_source")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("_sure") + chosen.cast("long")).alias("copies")
+    cuts = small_side(_cuts(ranked, sources.select("_source", F.col("_places").alias("_open"))))
+    placed = F.exists("_cuts", lambda x: (F.col("size") <= x["open"]) & F.coalesce(F.col("_key") < x["until"], F.lit(True)))
+    return ranked.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("_sure") + F.coalesce(placed, F.lit(False)).cast("long")).alias("copies")
     )

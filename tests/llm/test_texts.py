@@ -104,6 +104,17 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert mix_sources(sized.limit(0)).count() == 0
 
 
+def test_mix_passes_over_a_huge_document(spark):
+    rows = [(i, "a", 100) for i in range(1000)] + [(1000, "a", 100_000)] + [(2000 + i, "b", 100) for i in range(1000)]
+    rows += [(None, "c", 70)] * 100 + [(3000, "c", 5000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weigh = lambda sources: sources.withColumn("weight", F.when(F.col("source") == "b", 2).otherwise(1))
+    for seed in range(4):
+        mixed = mix_sources(sized, weigh, seed=seed).groupBy("source", "target")
+        for r in mixed.agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
+            assert 0 <= r.target - r.taken < 100
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for group in range(12):
