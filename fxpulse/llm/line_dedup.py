@@ -14,9 +14,11 @@ from fxpulse.llm.common import in_steps, small_side, stage
 from fxpulse.llm.minhash import band_keys, minima
 from fxpulse.llm.near_copies import group_near_copies
 
-SHINGLE = 8
-#: 9 bands of 5: of lines with similarity 0.85, 99.5% share a band, of those with 0.9 all but 1 in 3,000.
-BANDS, BAND_ROWS = 9, 5
+#: Short, so that one changed character leaves 80% in common from 39 characters
+#: on, or a few more if the line repeats itself.
+SHINGLE = 4
+#: 14 bands of 5: of lines with similarity 0.8, 99.6% share a band, of those with 0.85 all but 1 in 3,600.
+BANDS, BAND_ROWS = 14, 5
 #: Characters hashed at once, few enough for the processor's cache.
 HASHED_CHARS = 1 << 16
 SIGNED = "doc_id long, line int, content binary, bands array<long>"
@@ -47,10 +49,10 @@ def shingle_set(line: str) -> np.ndarray:
     return np.unique(_shingle_hashes(line))
 
 
-def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line to drop.
 
-    Lines that are equal or whose sets of 8-character shingles share
+    Lines that are equal or whose sets of 4-character shingles share
     ``percent`` of their union belong together, also by way of others; the
     first by doc_id and line stays. Shorter lines than ``least_chars`` never
     count as copies: they are too common by chance. Rows that share a doc_id
@@ -100,7 +102,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) ->
     return found.join(firsts, "component").where("place <> first").select("place.*").distinct()
 
 
-def dedup_lines(docs: DataFrame, least_chars: int = 30, percent: int = 85) -> DataFrame:
+def dedup_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) -> DataFrame:
     """``docs`` without the lines of ``repeated_lines`` in ``text``, and with
     ``n_dropped``, the number of lines that went. All rows and other columns
     stay; a document whose every line is a copy is left with an empty text."""

@@ -142,6 +142,15 @@ def test_repeated_lines_go_once(spark):
     assert [r.text for r in rows.orderBy("doc_id").collect()] == [texts[0], "short", "and a line that nothing else looks like, 42", None, "", ""]
 
 
+def test_lines_edited_in_the_middle_are_copies(spark):
+    lines = ["Copyright 2021 Example Press. All rights reserved in all countries"]
+    lines += ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in range(40, 101, 3)]
+    edited = [x[: len(x) // 2] + "#" + x[len(x) // 2 + 1 :] for x in lines[1:]]
+    texts = ["\n".join(lines), "\n".join([lines[0].replace("2021", "2022"), *edited])]
+    rows = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], ""]
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame([*zip(order, order[1:]), (900, 901), (5, 5)], "a long, b long")
