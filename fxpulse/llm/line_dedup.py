@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +55,10 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) ->
 
     Lines that are equal or whose sets of 4-character shingles share
     ``percent`` of their union belong together, also by way of others; the
-    first by doc_id and line stays. Shorter lines than ``least_chars`` never
-    count as copies: they are too common by chance. Rows that share a doc_id
-    are one document; rows without a doc_id or text have no lines.
+    first by doc_id and line stays. Lines shorter than ``least_chars`` belong
+    together only if they are equal: they are too often alike by chance. Blank
+    lines always stay. Rows that share a doc_id are one document; rows without
+    a doc_id or text have no lines.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,18 +69,23 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) ->
                     (doc_id, i, line)
                     for doc_id, text in zip(ids[a:b], texts[a:b])
                     for i, line in enumerate(text.split("\n"))
-                    if len(line) >= least_chars
+                    if line and not line.isspace()
                 ]
                 if not rows:
                     continue
                 doc_ids, places, lines = zip(*rows)
-                ends = np.cumsum([len(x) for x in lines])
-                starts = np.append(0, ends[:-1])
-                # Windows that reach into the next line lie between the sets and belong to none.
-                found = minima(_shingle_hashes("".join(lines)).astype(np.uint32), starts, ends - SHINGLE + 1, BANDS * BAND_ROWS)
                 content = [xxh3_128_digest(x.encode("utf-8", "surrogatepass")) for x in lines]
-                keys = band_keys(found, BAND_ROWS)
-                bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel())
+                compared = [len(x) >= least_chars for x in lines]
+                keys = np.zeros(0, np.int64)
+                if any(compared):
+                    long = list(compress(lines, compared))
+                    ends = np.cumsum([len(x) for x in long])
+                    starts = np.append(0, ends[:-1])
+                    # Windows that reach into the next line lie between the sets and belong to none.
+                    found = minima(_shingle_hashes("".join(long)).astype(np.uint32), starts, ends - SHINGLE + 1, BANDS * BAND_ROWS)
+                    keys = band_keys(found, BAND_ROWS).ravel()
+                # Short lines have no band keys, so only equal ones meet.
+                bands = pa.ListArray.from_arrays(np.append(0, np.cumsum(compared) * BANDS).astype(np.int32), keys)
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content, pa.binary()), bands]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "content", "bands"])
 

@@ -139,7 +139,13 @@ def test_repeated_lines_go_once(spark):
     line = "this exact long line stands in more than one document here"
     texts = [f"{line}\nshort", f"short\n{line}", line.replace("here", "hers") + "\nand a line that nothing else looks like, 42", None, "", line]
     rows = dedup_lines(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, line int"))
-    assert [r.text for r in rows.orderBy("doc_id").collect()] == [texts[0], "short", "and a line that nothing else looks like, 42", None, "", ""]
+    assert [r.text for r in rows.orderBy("doc_id").collect()] == [texts[0], "", "and a line that nothing else looks like, 42", None, "", ""]
+
+
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["Home\n\nAbout us 1", "Home\n \n\nAbout us 2\nHome", "x", "\n \nx"]
+    rows = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], " \n\nAbout us 2", "x", "\n "]
 
 
 def test_lines_edited_in_the_middle_are_copies(spark):
