@@ -249,16 +249,17 @@ def replay_topic(
     The topic, in whatever files it is stored, is taken in slices of
     ``broker_time`` with about ``batch_rows`` messages. Each is written below
     ``folder`` and consumed before the next, so no file order matters and one
-    coin's share of a batch stays bounded. Returns the stored enriched rows.
+    coin's share of a batch stays bounded. Messages without a ``broker_time``
+    belong to the first slice. Returns the stored enriched rows.
     """
     at = F.unix_micros("broker_time")
     slices = max(1, -(-topic.count() // batch_rows))
     cuts = [i / slices for i in range(1, slices)]
-    edges = topic.select(F.percentile_approx(at, cuts)).first()[0] if cuts else []
+    edges = topic.select(F.percentile_approx(at, cuts)).first()[0] or [] if cuts else []
     stored = None
     for after, upto in zip([None, *edges], [*edges, None]):
         part = topic if after is None else topic.where(at > after)
-        part = part if upto is None else part.where(at <= upto)
+        part = part if upto is None else part.where((at <= upto) | at.isNull())
         part.write.mode("append").parquet(f"{folder}/topic")
         # A slice is one batch: its files have no order among them.
         messages = read_tick_stream(spark, f"{folder}/topic", max_files_per_trigger=1_000_000)

@@ -154,3 +154,12 @@ def test_topic_folder_replays_in_arrival_order(spark):
     topic = spark.read.parquet(f"{work}/tick_feed.parquet")
     stored = replay_topic(spark, topic, work, batch_rows=-(-feed.count() // 3))
     assert sorted(tuple(r) for r in stored.select(*COLS).collect()) == _batch_truth(feed)
+
+
+def test_messages_without_a_broker_time_are_replayed(spark):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    rows = [_message(i, i, 100) for i in range(6)]
+    at = next(i for i, name in enumerate(spark.createDataFrame(rows, TOPIC).columns) if name == "broker_time")
+    rows[3] = (*rows[3][:at], None, *rows[3][at + 1 :])
+    stored = replay_topic(spark, spark.createDataFrame(rows, TOPIC), work, batch_rows=2)
+    assert sorted(r.kafka_offset for r in stored.collect()) == list(range(6))
