@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxpulse.llm.alignment import align_tokens
 from fxpulse.llm.common import word_count
 from fxpulse.llm.documents_dedup import near_duplicate_documents
 from fxpulse.llm.embedding_dedup import near_duplicate_vectors
+from fxpulse.llm.fingerprints import compare_with_next
 from fxpulse.llm.language import identify_language, learn_profiles
 from fxpulse.llm.line_dedup import dedup_lines
 from fxpulse.llm.mixing import mix_sources
 from fxpulse.llm.packing import pack_pieces, token_pieces
 from fxpulse.llm.quality import base_failed, judge_quality
+from fxpulse.llm.ranked_search import rank_documents
 from fxpulse.llm.secrets import CREDENTIALS, find_secrets
 from fxpulse.llm.token_files import read_token_files, write_token_files
 from fxpulse.llm.tokens import tokenizer_path
@@ -108,3 +111,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.93 and its group."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it those of an edited text
+    and of the next document are."""
+    return compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond
+    in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
