@@ -209,7 +209,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions("doc_id", "text")
     )
     path = new_work_dir(docs.sparkSession, "fingerprints")
-    ordered.mapInArrow(neighbours, f"{COMPARED}, part int, first string, last string").write.parquet(path)
+    ordered.mapInArrow(neighbours, f"{COMPARED}, part int, first string, last string").write.option("compression", "zstd").parquet(path)
     found = docs.sparkSession.read.parquet(path)
     parts = found.where("part IS NOT NULL")
     # One row a task, without its texts.
