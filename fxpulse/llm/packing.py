@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxpulse.llm.common import in_steps, stage
-from fxpulse.llm.tokens import TextEncoder
+from fxpulse.llm.tokens import text_encoder
 
 END = np.zeros(1, "<u4").tobytes()
 GROUP_ROWS = 50_000
@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, longest: int = 2048) -> DataFr
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             doc_ids, texts = (column.to_pylist() for column in batch.columns)
             texts = [x or "" for x in texts]

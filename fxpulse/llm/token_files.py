@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxpulse.llm.common import in_steps, small_side, stage
-from fxpulse.llm.tokens import TextEncoder
+from fxpulse.llm.tokens import text_encoder
 
 BLOCK = 512
 SEGMENT_IDS = 1_000_000
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
         number = start = held = 0
         doc_ids: list[int | None] = []
         coded: list[bytes] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -12,7 +13,7 @@ _UNUSUAL = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(
     map(chr, range(0x2000, 0x200B))
 )
 _RUNS = ("  ", " \n", "\n ", "\n\n")
-_MOST_KEPT = 800_000
+_MOST_KEPT = 1_600_000
 _JOINED = 200
 
 
@@ -27,7 +28,8 @@ class TextEncoder:
     No token of the supported tokenizers spans a word's end and the white
     space after it, so a text's ids are those of its words in turn. Words
     repeat so much that looking them up replaces most of the merging. Texts
-    with unusual white space, where runs could join, go to the tokenizer whole.
+    with unusual white space, where runs could join, go to the tokenizer whole,
+    and so do texts that may hold the string of a special token.
     """
 
     def __init__(self, path: str):
@@ -35,7 +37,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._unusual = (*_UNUSUAL, *_RUNS, *sorted({x[:2] for x in special}))
         self._known: dict[str, bytes] = {}
         #: By id, the bytes of text that a token stands for.
         self._bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
@@ -83,7 +86,7 @@ class TextEncoder:
         counts as empty."""
         known = self._known
         plain = [
-            None if any(x in text for x in _UNUSUAL) or any(x in text for x in _RUNS) else self._words(text)
+            None if any(x in text for x in self._unusual) else self._words(text)
             for text in (x or "" for x in texts)
         ]
         new: set[str] = set()
@@ -99,3 +102,10 @@ class TextEncoder:
             for word in new:
                 del known[word]
         return out
+
+
+@lru_cache(2)
+def text_encoder(path: str) -> TextEncoder:
+    """The process's encoder for a tokenizer file. Worker processes serve many
+    tasks, so later ones know the words of earlier ones."""
+    return TextEncoder(path)

@@ -44,7 +44,6 @@ def test_encoder_equals_the_tokenizer():
     texts = ["".join(rng.choice(" \n\t abÉ'S.1<|漢́") for _ in range(rng.randint(0, 14))) for _ in range(3000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_file(tokenizer_path(name))
-        plain.encode_special_tokens = True
         for text, ids in zip(texts, TextEncoder(tokenizer_path(name)).encode(texts)):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
