@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fxpulse.llm.common import in_steps, small_side, stage
-from fxpulse.llm.minhash import band_keys, minima
-from fxpulse.llm.near_copies import group_near_copies
+from fxpulse.llm.minhash import band_keys, low_bits, minima, near_by_bits, screen_pairs
+from fxpulse.llm.near_copies import BLOCK_KEYS, group_near_copies
 
 #: Short, so that one changed character leaves 80% in common from 39 characters
 #: on, or a few more if the line repeats itself.
 SHINGLE = 4
 #: 14 bands of 5: of lines with similarity 0.8, 99.6% share a band, of those with 0.85 all but 1 in 3,600.
 BANDS, BAND_ROWS = 14, 5
+#: Minima whose two low bits are kept. They tell lines apart without their texts:
+#: an estimate is off by 0.08 on average, so only pairs 0.25 below a limit go.
+KEPT_BITS, SLACK = 64, 0.25
 #: Characters hashed at once, few enough for the processor's cache.
 HASHED_CHARS = 1 << 16
-SIGNED = "doc_id long, line int, content binary, bands array<long>"
+#: Members of small blocks that are sifted together, on average.
+SIFTED = 20_000
+SIGNED = "doc_id long, line int, content binary, bands array<long>, bits array<long>"
 
 
 def _shingle_hashes(text: str) -> np.ndarray:
@@ -76,18 +81,19 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) ->
                 doc_ids, places, lines = zip(*rows)
                 content = [xxh3_128_digest(x.encode("utf-8", "surrogatepass")) for x in lines]
                 compared = [len(x) >= least_chars for x in lines]
-                keys = np.zeros(0, np.int64)
+                keys = bits = np.zeros(0, np.int64)
                 if any(compared):
                     long = list(compress(lines, compared))
                     ends = np.cumsum([len(x) for x in long])
                     starts = np.append(0, ends[:-1])
                     # Windows that reach into the next line lie between the sets and belong to none.
                     found = minima(_shingle_hashes("".join(long)).astype(np.uint32), starts, ends - SHINGLE + 1, BANDS * BAND_ROWS)
-                    keys = band_keys(found, BAND_ROWS).ravel()
+                    keys, bits = band_keys(found, BAND_ROWS).ravel(), low_bits(found[:, :KEPT_BITS]).ravel()
                 # Short lines have no band keys, so only equal ones meet.
-                bands = pa.ListArray.from_arrays(np.append(0, np.cumsum(compared) * BANDS).astype(np.int32), keys)
-                columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content, pa.binary()), bands]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "content", "bands"])
+                before = np.append(0, np.cumsum(compared)).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(before * (len(x) // max(before[-1], 1)), x) for x in (keys, bits)]
+                columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content, pa.binary()), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "content", "bands", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -101,7 +107,24 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) ->
         lines = texts.join(of_docs, "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         return lines.join(small_side(found), ["doc_id", "line"]).select("item", "text")
 
-    groups = group_near_copies(items.select("item", "content", "bands"), wanted_lines, shingle_set, percent)
+    bits = items.select("item", "bits")
+
+    def screen(pairs: DataFrame, least: float) -> DataFrame:
+        return screen_pairs(pairs, bits, least - SLACK)
+
+    def sift(dealt: DataFrame) -> DataFrame:
+        def near(table: pa.Table) -> pa.Table:
+            at = np.stack([table.column(x).to_numpy() for x in BLOCK_KEYS])
+            order = np.lexsort(at)
+            block = np.cumsum(np.append(True, (np.diff(at[:, order]) != 0).any(axis=0)))
+            signs = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(order), -1)[order]
+            kept = near_by_bits(signs, block, table.column("group").to_numpy()[order], percent / 100 - SLACK)
+            return table.take(pa.array(np.sort(order[kept]))).drop(["bits"])
+
+        lot = F.pmod(F.xxhash64(*BLOCK_KEYS), F.lit(1 + dealt.count() // SIFTED))
+        return dealt.join(bits, "item").groupBy(lot.alias("lot")).applyInArrow(near, dealt.schema)
+
+    groups = group_near_copies(items.select("item", "content", "bands"), wanted_lines, shingle_set, percent, screen, sift)
     joined = stage(groups.where("item <> component"))
     members = joined.union(joined.select("component", "component").distinct())
     found = stage(members.join(places, "item").select("component", F.struct("doc_id", "line").alias("place")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Hashes that one block of signatures holds, longer sets aside.
 BLOCK = 1 << 17
@@ -44,3 +46,43 @@ def low_bits(found: np.ndarray) -> np.ndarray:
     """The two low bits of each minimum, 32 to a 64-bit number."""
     bits = (found & np.uint32(3)).astype(np.uint64).reshape(len(found), -1, 32)
     return (bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def low_bits_estimate(x: Column, y: Column) -> Column:
+    """Similarity of two sets by their ``low_bits``: the share of minima with
+    equal bits, less the quarter of unequal ones that agree by chance."""
+    unequal = F.zip_with(x, y, lambda a, b: a.bitwiseXOR(b))
+    # A pair of bits differs if either does: fold it into its low bit and count.
+    either = lambda a: F.bit_count(a.bitwiseOR(F.shiftrightunsigned(a, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    differ = F.aggregate(F.transform(unequal, either), F.lit(0), lambda total, n: total + n)
+    return 1 - differ / (32 * F.size(x)) / 0.75
+
+
+def screen_pairs(pairs: DataFrame, bits: DataFrame, least: float) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` whose estimated similarity is at least
+    ``least``; ``bits`` has each ``item`` with its ``bits``."""
+    near = pairs.join(bits.toDF("a", "_x"), "a").join(bits.toDF("b", "_y"), "b")
+    return near.where(low_bits_estimate(F.col("_x"), F.col("_y")) >= least).select("a", "b").distinct()
+
+
+def near_by_bits(bits: np.ndarray, own: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
+    """For each row of ``bits`` whether any row with another group, in blocks
+    of the same number in ``own``, has an estimated similarity of ``least``.
+    ``own`` is sorted; ``other`` holds the groups."""
+    found = np.zeros(len(bits), bool)
+    starts = np.flatnonzero(np.diff(own, prepend=own[:1] - 1))
+    ends = np.append(starts[1:], len(own))
+    most = 32 * bits.shape[1] * 0.75 * (1 - least)
+    half = np.uint64(0x5555555555555555)
+
+    def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        unequal = bits[i] ^ bits[j]
+        differ = np.bitwise_count((unequal | unequal >> np.uint64(1)) & half).sum(axis=-1, dtype=np.int64)
+        return (differ <= most) & (other[i] != other[j])
+
+    left = np.repeat(ends, ends - starts)
+    for distance in range(1, int((ends - starts).max(initial=1))):
+        i = np.flatnonzero(np.arange(len(own)) + distance < left)
+        close = i[near(i, i + distance)]
+        found[close] = found[close + distance] = True
+    return found

@@ -80,6 +80,7 @@ def group_near_copies(
     shingles: Callable[[str], np.ndarray],
     percent: int,
     screen: Callable[[DataFrame, float], DataFrame] = lambda pairs, least: pairs,
+    sift: Callable[[DataFrame], DataFrame] = lambda dealt: dealt,
 ) -> DataFrame:
     """``item`` and ``component`` (the least item of its group) for all items.
 
@@ -90,7 +91,9 @@ def group_near_copies(
     ``item``s with their ``text``; texts travel, as they are much smaller than
     their sets. ``shingles`` makes a text's set: distinct, sorted 64-bit hashes.
     ``screen`` may drop pairs ``a``, ``b`` that are surely less similar than
-    the number it gets.
+    the number it gets. ``sift`` may drop members of blocks (rows with
+    ``BLOCK_KEYS``, ``item`` and ``group``) that surely have no near copy in
+    another group of their block.
     """
     copied = (
         items.groupBy(F.col("content").alias("_content"))
@@ -121,7 +124,8 @@ def group_near_copies(
     far = max(0.0, percent / 50 - 1)
     stars = members.where("item <> first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()
     stars = stage(screen(stage(stars), far))
-    sets = stage(texts(stage(members.select(F.col("item").alias("wanted")).distinct())))
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    sets = stage(texts(stage(wanted)))
     full = stars.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
     known = stage(full.mapInArrow(compare, T.StructType(pair_type.fields + [T.StructField("near", T.BooleanType())])))
     links = known.where("near").select("a", "b")
@@ -152,7 +156,8 @@ def group_near_copies(
         .select("key", "zone", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "group")
     )
     # Most blocks hold a few items: many go into one call.
-    dealt = stage(dealt)
+    dealt = stage(sift(stage(dealt)))
+    sets = texts(stage(dealt.select(F.col("item").alias("wanted")).distinct()))
     lot = F.pmod(F.xxhash64(*BLOCK_KEYS), F.lit(1 + dealt.count() // LOT))
     more = (
         dealt.join(sets, "item")
