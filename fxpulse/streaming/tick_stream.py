@@ -14,9 +14,8 @@ the checkpoint keep offsets, state and output consistent across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fxpulse.functions.numeric import pct_change
-from fxpulse.operators.ticks import raw_tick_rows, rejected, validate_ticks
+from fxpulse.operators.ticks import TRACKED_COINS, raw_tick_rows, rejected, validate_ticks
 from fxpulse.schemas import ENRICHED_COLUMNS, PRICE, RAW_COLUMNS, TICK_FEED
 from fxpulse.sources.tick_feed import decode_messages
 
@@ -36,13 +35,15 @@ MICROS = 1_000_000
 # means executors need numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "t array<bigint>, m array<bigint>"
+STATE_SCHEMA = "t array<bigint>, m array<bigint>, seen bigint"
 #: Stands for a price that doesn't fit its column; prices are positive.
 NO_PRICE = -1
 OUT_SCHEMA = (
     "kafka_partition int, kafka_offset bigint, coin string, pair string, m bigint, "
-    "event_time timestamp, source string, vwap_m bigint"
+    "event_time timestamp, source string, broker_time timestamp, vwap_m bigint, number bigint"
 )
+#: Ids hold a coin's place in the list of tracked coins in their low bits.
+COIN_BITS = 12
 
 
 def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new: np.ndarray, window_us: int):
@@ -51,8 +52,8 @@ def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new:
     Ticks without a price (``NO_PRICE``) pass through the buffer but don't count.
     ``t_buf``/``m_buf`` is the buffer carried from earlier batches (its front
     is the current pointer), ``t_new``/``m_new`` the new ticks in arrival order.
-    Returns (means with None below 2 ticks, index of the new buffer's front in
-    the concatenated arrays).
+    Returns the means, whether there are the 2 ticks that a mean needs, and the
+    index of the new buffer's front in the concatenated arrays.
     """
     t_all = np.concatenate([t_buf, t_new]).astype(np.int64)
     m_all = np.concatenate([m_buf, m_new]).astype(np.int64)
@@ -62,47 +63,49 @@ def buffer_means(t_buf: np.ndarray, m_buf: np.ndarray, t_new: np.ndarray, m_new:
     first = suffix_min[np.searchsorted(t_all[order], t_all[nb:] - window_us, side="left")]
     front = np.maximum.accumulate(np.maximum(first, 0))
     priced = m_all != NO_PRICE
-    sums = np.concatenate([[0], np.cumsum(np.where(priced, m_all, 0).astype(object))])
-    numbers = np.concatenate([[0], np.cumsum(priced)])
-    idx = np.arange(nb, n)
-    totals = sums[idx + 1] - sums[front]
-    counts = numbers[idx + 1] - numbers[front]
-    # Exact integer means: sums may exceed 64 bits, so stay in Python ints.
-    means = [((2 * int(s) + int(c)) // (2 * int(c))) if c >= 2 else None for s, c in zip(totals, counts)]
-    return means, int(front[-1]) if len(front) else 0
+    m_all = np.where(priced, m_all, 0)
+    counts = _between(priced, front, nb)
+    enough = counts >= 2
+    return np.where(enough, _half_up_mean(m_all, front, nb, np.maximum(counts, 1)), 0), enough, int(front[-1]) if len(front) else 0
+
+
+def _between(values: np.ndarray, front: np.ndarray, start: int) -> np.ndarray:
+    """Sums from each ``front`` up to and including the places from ``start`` on."""
+    sums = np.append(0, np.cumsum(values, dtype=np.int64))
+    return sums[start + 1 :] - sums[front]
+
+
+def _half_up_mean(values: np.ndarray, front: np.ndarray, start: int, counts: np.ndarray) -> np.ndarray:
+    """Exact means in 64 bits: sums may exceed these, so the high and low 30
+    bits of the values are added apart and divided in turn."""
+    high, rest = np.divmod(_between(values >> 30, front, start), counts)
+    low, rest = np.divmod((rest << 30) + _between(values & ((1 << 30) - 1), front, start), counts)
+    return (high << 30) + low + (2 * rest >= counts)
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState, window_us: int) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
-    t_buf, m_buf = state.get if state.exists else ([], [])
+    t_buf, m_buf, seen = state.get if state.exists else ([], [], 0)
     pdf = pdf.sort_values(["_arr", "kafka_partition", "kafka_offset"], kind="stable")
-    means, front = buffer_means(
-        np.asarray(t_buf or [], dtype=np.int64),
-        np.asarray(m_buf or [], dtype=np.int64),
-        pdf["_t"].to_numpy(dtype=np.int64),
-        pdf["_m"].to_numpy(dtype=np.int64),
-        window_us,
-    )
-    t_all = list(t_buf or []) + pdf["_t"].astype("int64").tolist()
-    m_all = list(m_buf or []) + pdf["_m"].astype("int64").tolist()
-    state.update((t_all[front:], m_all[front:]))
-    yield pd.DataFrame(
-        {
-            "kafka_partition": pdf["kafka_partition"].astype("int32").to_numpy(),
-            "kafka_offset": pdf["kafka_offset"].astype("int64").to_numpy(),
-            "coin": pdf["coin"].to_numpy(),
-            "pair": pdf["pair"].to_numpy(),
-            "m": pdf["_m"].astype("int64").to_numpy(),
-            "event_time": pdf["event_time"].to_numpy(),
-            "source": pdf["source"].to_numpy(),
-            "vwap_m": pd.array(means, dtype="Int64"),
-        }
+    old = [np.asarray(x or [], dtype=np.int64) for x in (t_buf, m_buf)]
+    new = [pdf[x].to_numpy(dtype=np.int64) for x in ("_t", "_m")]
+    means, enough, front = buffer_means(*old, *new, window_us)
+    kept = [np.concatenate(x)[front:].tolist() for x in zip(old, new)]
+    state.update((*kept, seen + len(pdf)))
+    columns = ["kafka_partition", "kafka_offset", "coin", "pair", "_m", "event_time", "source", "broker_time"]
+    yield pdf[columns].rename(columns={"_m": "m"}).assign(
+        vwap_m=pd.Series(means, pdf.index, "Int64").where(enough),
+        number=np.arange(seen + 1, seen + len(pdf) + 1),
     )
 
 
-def stateful_trailing_mean(ticks: DataFrame, window_seconds: int = 60) -> DataFrame:
+def stateful_trailing_mean(
+    ticks: DataFrame, window_seconds: int = 60, coins: Sequence[str] = TRACKED_COINS
+) -> DataFrame:
     """Per-coin FIFO-buffer mean over a (streaming) DataFrame of accepted raw
-    tick rows that keep ``broker_time``; adds vwap_1min and pct_from_vwap."""
+    tick rows that keep ``broker_time``; adds vwap_1min, pct_from_vwap and
+    ``id``, which is unique and rises in each coin's arrival order. ``coins``
+    lists all coins of ``ticks``; later runs may only add to its end."""
     window_us = window_seconds * MICROS
     prepared = ticks.select(
         "kafka_partition",
@@ -111,6 +114,7 @@ def stateful_trailing_mean(ticks: DataFrame, window_seconds: int = 60) -> DataFr
         "pair",
         "event_time",
         "source",
+        "broker_time",
         F.unix_micros("broker_time").alias("_arr"),
         F.unix_micros("event_time").alias("_t"),
         F.coalesce((F.col("price_usd") * F.lit(MICROS)).cast("long"), F.lit(NO_PRICE)).alias("_m"),
@@ -132,7 +136,9 @@ def stateful_trailing_mean(ticks: DataFrame, window_seconds: int = 60) -> DataFr
         price.alias("price_usd"),
         "source",
         "event_time",
+        "broker_time",
         vwap.alias("vwap_1min"),
+        F.shiftleft("number", COIN_BITS).bitwiseOR(F.array_position(F.array(*map(F.lit, coins)), F.col("coin"))).alias("id"),
     ).withColumn("pct_from_vwap", pct_change(F.col("price_usd"), F.col("vwap_1min")))
 
 
@@ -218,11 +224,10 @@ def tick_tables(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The consumer's stored rows as the tables of raw and of enriched ticks,
     in the shape that the dashboard's queries read.
 
-    Ids are unique and grow with the offset, so later ticks of a topic partition
-    have higher ones. These tables have no room for ticks whose price doesn't fit
-    its column; those stay in the stored rows only.
+    These tables have no room for ticks whose price doesn't fit its column;
+    those stay in the stored rows only.
     """
-    rows = stored.where("price_usd IS NOT NULL").withColumn("id", F.shiftleft("kafka_offset", 16) + F.col("kafka_partition"))
+    rows = stored.where("price_usd IS NOT NULL")
     return rows.select(*RAW_COLUMNS), rows.select(*ENRICHED_COLUMNS)
 
 
@@ -241,28 +246,37 @@ def run_tick_pipeline_to_end(
     return spark.read.parquet(output_path)
 
 
-def replay_topic(
-    spark: SparkSession, topic: DataFrame, folder: str, window_seconds: int = 60, batch_rows: int = 5_000_000
-) -> DataFrame:
-    """Run a stored topic through the consumer in arrival order.
+def topic_slices(spark: SparkSession, topic: DataFrame, folder: str, batch_rows: int = 5_000_000) -> Iterator[DataFrame]:
+    """A stored topic as a stream that grows in arrival order.
 
     The topic, in whatever files it is stored, is taken in slices of
     ``broker_time`` with about ``batch_rows`` messages. Each is written below
-    ``folder`` and consumed before the next, so no file order matters and one
-    coin's share of a batch stays bounded. Messages without a ``broker_time``
-    belong to the first slice. Returns the stored enriched rows.
+    ``folder`` when the one before it has been consumed, so no file order
+    matters and one coin's share of a batch stays bounded. Messages without a
+    ``broker_time`` belong to the first slice. The limits are timestamps, so
+    each slice reads only the row groups that can hold its messages.
     """
-    at = F.unix_micros("broker_time")
+    at = F.col("broker_time")
     slices = max(1, -(-topic.count() // batch_rows))
     cuts = [i / slices for i in range(1, slices)]
-    edges = topic.select(F.percentile_approx(at, cuts)).first()[0] or [] if cuts else []
-    stored = None
+    edges = topic.select(F.percentile_approx(F.unix_micros(at), cuts)).first()[0] or [] if cuts else []
+    edges = [F.timestamp_micros(F.lit(edge)) for edge in edges]
     for after, upto in zip([None, *edges], [*edges, None]):
         part = topic if after is None else topic.where(at > after)
-        part = part if upto is None else part.where((at <= upto) | at.isNull())
+        if upto is not None:
+            part = part.where((at <= upto) | at.isNull() if after is None else at <= upto)
         part.write.mode("append").parquet(f"{folder}/topic")
         # A slice is one batch: its files have no order among them.
-        messages = read_tick_stream(spark, f"{folder}/topic", max_files_per_trigger=1_000_000)
+        yield read_tick_stream(spark, f"{folder}/topic", max_files_per_trigger=1_000_000)
+
+
+def replay_topic(
+    spark: SparkSession, topic: DataFrame, folder: str, window_seconds: int = 60, batch_rows: int = 5_000_000
+) -> DataFrame:
+    """Run a stored topic through the consumer in arrival order, in slices of
+    about ``batch_rows`` messages. Returns the stored enriched rows."""
+    stored = None
+    for messages in topic_slices(spark, topic, folder, batch_rows):
         stored = run_tick_pipeline_to_end(
             spark, messages, f"{folder}/ticks", f"{folder}/quarantine", f"{folder}/checkpoints", window_seconds
         )

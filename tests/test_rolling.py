@@ -98,15 +98,23 @@ def test_vectorised_buffer_step_carries_state():
         m_new = [int(Decimal(str(p)) * 1_000_000) for _, _, p in chunk]
         import numpy as np
 
-        means, front = buffer_means(np.array(t_buf, dtype=np.int64), np.array(m_buf, dtype=np.int64),
-                                    np.array(t_new, dtype=np.int64), np.array(m_new, dtype=np.int64), 60_000_000)
-        for (seq, _, _), m in zip(chunk, means):
-            got[seq] = None if m is None else Decimal(m) / Decimal(1_000_000)
+        arrays = [np.array(x, dtype=np.int64) for x in (t_buf, m_buf, t_new, m_new)]
+        means, enough, front = buffer_means(*arrays, 60_000_000)
+        for (seq, _, _), m, known in zip(chunk, means.tolist(), enough):
+            got[seq] = Decimal(m) / Decimal(1_000_000) if known else None
         t_all, m_all = t_buf + t_new, m_buf + m_new
         t_buf, m_buf = t_all[front:], m_all[front:]
     assert got == want
 
 
+def test_means_of_huge_prices_are_exact():
+    import numpy as np
+
+    m = [999_999_999_999_999_999 - i * i for i in range(50)]
+    means, _, _ = buffer_means(np.zeros(0, np.int64), np.zeros(0, np.int64), np.arange(50), np.array(m), 60_000_000)
+    assert means.tolist()[1:] == [(2 * sum(m[: i + 1]) + i + 1) // (2 * (i + 1)) for i in range(1, 50)]
+
+
 def test_bucket_width_follows_density(spark):
     from fxpulse.operators.rolling import suggest_bucket_seconds
 
