@@ -18,10 +18,16 @@ NON_FINITE_TOKEN = r"(?<lead>[:,\[]\s*)(?<sign>-?)(?:NaN|Infinity)(?=\s*[,}\]])"
 NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+#: A quoted string, or text up to the next one (or a stray quote).
+STRING_OR_REST = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"]++|"'
+
+
 def parse_json_relaxed(text: Column) -> Column:
-    """Variant of ``text``, or null when it is not JSON even with NaN tokens."""
-    relaxed = F.regexp_replace(text, NON_FINITE_TOKEN, "${lead}${sign}1e999")
-    return F.coalesce(F.try_parse_json(text), F.try_parse_json(relaxed))
+    """Variant of ``text``, or null when it is not JSON even with NaN tokens.
+    Strings keep what they hold, also if it looks like such a token."""
+    pieces = F.regexp_extract_all(text, F.lit(STRING_OR_REST), F.lit(0))
+    relax = lambda x: F.when(x.startswith('"'), x).otherwise(F.regexp_replace(x, NON_FINITE_TOKEN, "${lead}${sign}1e999"))
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.array_join(F.transform(pieces, relax), "")))
 
 
 def needed_relaxing(text: Column) -> Column:

@@ -25,6 +25,20 @@ def decimal_from_text(text: Column, dtype: T.DecimalType = PRICE) -> Column:
     return F.trim(text).try_cast(dtype)
 
 
+#: A decimal number, with or without exponent.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def is_number_text(text: Column) -> Column:
+    """True for the text of a finite decimal number of any size."""
+    return F.coalesce(text.rlike(NUMBER), F.lit(False))
+
+
+def is_positive_text(text: Column) -> Column:
+    """True when the number that ``text`` holds is above 0, however small."""
+    return text.rlike(r"^\+?[0.]*[1-9]")
+
+
 def is_nan_text(text: Column) -> Column:
     """True when the text, trimmed, is 'nan' in any case."""
     return F.coalesce(F.lower(F.trim(text)) == F.lit("nan"), F.lit(False))

@@ -193,3 +193,25 @@ def rate_day_coverage(rates: DataFrame, expected: Sequence[str] = EXPECTED_DAILY
     wanted = dates.select("rate_date", F.explode(F.array(*[F.lit(p) for p in expected])).alias("missing_pair"))
     present = rates.select("rate_date", F.col("currency_pair").alias("missing_pair"))
     return wanted.join(present, ["rate_date", "missing_pair"], "left_anti")
+
+
+def pair_risk_profile(changes: DataFrame, market: str = "BTC/USD") -> DataFrame:
+    """How risky each pair has been, from the rows of ``pair_row_change``:
+    number and sample standard deviation of its changes, its worst fall from a
+    peak in percent, and the correlation of its changes with those of ``market``
+    on the same dates. Figures that too few or constant values give are null."""
+    to_date = Window.partitionBy("currency_pair").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.when(F.col("rate") > 0, F.col("rate").cast("double"))
+    moves = F.col("pct_change").cast("double")
+    of_market = changes.where(F.col("currency_pair") == market).select(F.col("rate_date").alias("_date"), moves.alias("_market"))
+    rows = changes.select("currency_pair", "rate_date", moves.alias("_own"), ((rate / F.max(rate).over(to_date) - 1) * 100).alias("_fall"))
+    rows = rows.join(of_market, F.col("rate_date") == F.col("_date"), "left")
+    both = F.col("_own").isNotNull() & F.col("_market").isNotNull()
+    own, other = F.when(both, F.col("_own")), F.when(both, F.col("_market"))
+    spread = F.stddev_pop(own) * F.stddev_pop(other)
+    return rows.groupBy("currency_pair").agg(
+        F.count("_own").alias("changes"),
+        F.when(F.count("_own") > 1, F.stddev_samp("_own")).alias("volatility"),
+        F.min("_fall").alias("worst_fall_pct"),
+        F.when((F.min(own) < F.max(own)) & (F.min(other) < F.max(other)), F.try_divide(F.covar_pop(own, other), spread)).alias("btc_correlation"),
+    )

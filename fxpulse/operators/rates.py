@@ -12,11 +12,14 @@ from fxpulse.functions import json as J
 from fxpulse.functions.numeric import (
     decimal_from_text,
     is_nan_text,
+    is_number_text,
+    is_positive_text,
     nan_text_to_null,
     pct_change,
     positive_or_null,
     ratio,
 )
+from fxpulse.functions.times import parse_iso_date
 from fxpulse.schemas import CHANGE, PRICE, RATE_COLUMNS
 from fxpulse.sources.documents import (
     CRYPTO_PREFIX,
@@ -139,28 +142,22 @@ def _entries(landed: DataFrame, key_prefix: str) -> DataFrame:
 
 def _amount_check(value: Column, missing: Column) -> tuple[Column, Column]:
     """(decimal(18,6) amount, reject reason) for a number or numeric-text
-    variant. The rate is rounded once, straight from the text; a wider parse
-    decides finiteness and sign."""
-    numeric_kind = J.is_number(value) | J.is_string(value)
-    text = F.when(numeric_kind, F.trim(J.as_text(value)))
-    exact = text.try_cast("decimal(38,18)")
-    rate = text.try_cast(PRICE)
+    variant. The rate is rounded once, straight from the text, and null if it
+    doesn't fit; whether there is a number above 0 shows in the text itself."""
+    text = F.when(J.is_number(value) | J.is_string(value), F.trim(J.as_text(value)))
     reason = (
         F.when(missing, F.lit("missing_value"))
-        .when(exact.isNull(), F.lit("not_numeric"))
-        .when(exact <= 0, F.lit("not_positive"))
-        .when(rate.isNull(), F.lit("not_numeric"))
+        .when(~is_number_text(text), F.lit("not_numeric"))
+        .when(~is_positive_text(text), F.lit("not_positive"))
     )
-    return rate, reason
+    return text.try_cast(PRICE), reason
 
 
 def _forex_entries(landed: DataFrame) -> DataFrame:
     e = _entries(landed, FOREX_PREFIX)
     value = F.col("entry")
     rate, reason = _amount_check(value, J.is_absent_or_null(value))
-    payload_date = F.when(
-        F.col("payload_date_text").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("payload_date_text").try_cast("date")
-    )
+    payload_date = parse_iso_date(F.col("payload_date_text"))
     return e.select(
         "object_key",
         "run_date",
@@ -209,6 +206,26 @@ def crypto_document_entries(landed: DataFrame) -> DataFrame:
     )
 
 
+def forex_document_entries(landed: DataFrame) -> DataFrame:
+    """Entries of landed forex snapshots as the document holds them: numbers in
+    ``rate`` (NaN and infinite ones included), texts in ``rate_text``."""
+    docs = parsed_documents(landed, FOREX_PREFIX).where(F.col("valid"))
+    entries = docs.select(
+        "run_date", text_member(F.col("doc"), "date").alias("payload_date"), "body", F.explode(rates_object(F.col("doc"))).alias("currency", "_entry")
+    )
+    number = F.when(J.is_number(F.col("_entry")), F.try_variant_get("_entry", "$", "double"))
+    # A variant can't hold NaN, so non-finite numbers are read from the text.
+    written = F.map_entries(F.from_json("body", "rates map<string,string>")["rates"])
+    last = F.btrim(F.element_at(F.filter(written, lambda x: x["key"] == F.col("currency")), -1)["value"], F.lit('"'))
+    return entries.select(
+        "run_date",
+        "payload_date",
+        "currency",
+        F.when(F.abs(number) < float("inf"), number).when(J.is_number(F.col("_entry")), last.try_cast("double")).alias("rate"),
+        F.when(J.is_string(F.col("_entry")), J.as_text(F.col("_entry"))).alias("rate_text"),
+    )
+
+
 def _kept(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reason").isNull() & F.col("entry_key").isNotNull()).select(*CLEAN_COLUMNS)
 

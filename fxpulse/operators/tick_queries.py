@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxpulse.functions.numeric import coerce_numeric
 from fxpulse.functions.times import instant_lit, seconds_between
 from fxpulse.operators.rolling import suggest_bucket_seconds
 from fxpulse.operators.ticks import TRACKED_COINS
@@ -116,6 +117,28 @@ def ops_timeline(enriched: DataFrame, as_of: Instant, minutes: int = 120) -> Dat
     )
 
 
+def freshness_pulse(enriched: DataFrame, as_of: Instant, minutes: int = 360) -> DataFrame:
+    """``ops_timeline`` with a row for every minute, from the window's start to
+    ``as_of`` or the last write, whichever is later. Silent minutes and values
+    that are no finite numbers are 0."""
+    timeline = ops_timeline(enriched, as_of, minutes)
+    minute = lambda at: F.date_trunc("minute", at)
+    ends = timeline.agg(F.greatest(F.max("minute"), minute(instant_lit(as_of))).alias("_end"))
+    every = F.sequence(minute(_since(as_of, minutes)), F.col("_end"), F.expr("interval 1 minute"))
+    joined = ends.select(F.explode(every).alias("minute")).join(timeline, "minute", "left")
+    filled = coerce_numeric(joined, ["ingest_lag_s", "writes_per_min"], fill=0)
+    return filled.select("minute", "ingest_lag_s", F.col("writes_per_min").cast("long").alias("writes_per_min")).orderBy("minute")
+
+
+def stale_stream_coins(raw: DataFrame, as_of: Instant, minutes: int = 2, coins: Sequence[str] = TRACKED_COINS) -> DataFrame:
+    """Tracked coins without a tick written after as_of - ``minutes``, with
+    their last write and its age in seconds (null for coins never written)."""
+    tracked = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, coins))).alias("coin"))
+    last = raw.where(F.col("coin").isin(*coins)).groupBy("coin").agg(F.max("ingested_at").alias("last_write"))
+    fresh = F.coalesce(F.col("last_write") > _since(as_of, minutes), F.lit(False))
+    return tracked.join(last, "coin", "left").where(~fresh).withColumn("age_s", seconds_between(instant_lit(as_of), F.col("last_write")))
+
+
 def tick_feed_gaps(
     ticks: DataFrame, min_gap_seconds: int = 120, bucket_seconds: int | None = None, order: Sequence[str] = ("id",)
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxpulse.functions import json as J
+from fxpulse.functions.numeric import is_number_text
 from fxpulse.functions.times import parse_iso_instant
 from fxpulse.schemas import PRICE
 
@@ -89,10 +90,6 @@ def tick_reject_counts(validated: DataFrame) -> DataFrame:
     )
 
 
-#: A decimal number, with or without exponent.
-NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-
-
 def spot_quotes_to_ticks(responses: DataFrame, source: str = DEFAULT_TICK_SOURCE) -> DataFrame:
     """Ticks from successful spot-price responses, stamped with the fetch time.
 
@@ -105,7 +102,7 @@ def spot_quotes_to_ticks(responses: DataFrame, source: str = DEFAULT_TICK_SOURCE
     amount = J.field(data, "amount")
     text = F.trim(J.as_text(amount))
     amount_value = F.when(
-        J.is_object(data) & (J.is_string(amount) | J.is_number(amount)) & text.rlike(NUMBER), text.try_cast("double")
+        J.is_object(data) & (J.is_string(amount) | J.is_number(amount)) & is_number_text(text), text.try_cast("double")
     )
     ticks = (
         responses.dropDuplicates(["response_id"])

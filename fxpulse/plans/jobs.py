@@ -43,6 +43,7 @@ from fxpulse.sources.sinks import (
 
 log = logging.getLogger(__name__)
 
+TEXT_COLUMNS = [f.name for f in RATE_HISTORY_TEXT.fields]
 LOAD_COLUMNS = [c for c in RATE_COLUMNS if c != "id"]
 
 
@@ -237,16 +238,11 @@ def daily_rates_backfill(
 # ---------------------------------------------------------------- repair
 
 
-def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Column | None = None) -> DataFrame:
-    """Repair a stored rate table that keeps numbers as text.
-
-    1. Set NaN text in prev_rate and pct_change to null, rewriting only the
-       partitions that hold such text.
-    2. Append the cross rows missing on dates whose legs exist.
-    Returns one report row. A second run changes nothing and reports zeros.
-    """
+def clear_nan_changes(spark: SparkSession, text_rates_path: str) -> DataFrame:
+    """Set NaN text in prev_rate and pct_change of a stored rate table to null,
+    rewriting only the partitions that hold such text. Returns one row with the
+    numbers of cleared values."""
     table = read_text_rates(spark, text_rates_path)
-    cols = [f.name for f in RATE_HISTORY_TEXT.fields]
     affected = table.where(is_nan_text(F.col("prev_rate")) | is_nan_text(F.col("pct_change"))).select(*RATE_PARTITIONS).distinct()
     counts = _stage(
         table.agg(
@@ -258,29 +254,33 @@ def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Colu
     in_affected = F.lit(True)
     for c in RATE_PARTITIONS:
         in_affected = in_affected & table[c].eqNullSafe(affected[c])
-    repaired = _stage(rate_nan_cleanup(table.join(affected, in_affected, "left_semi")).select(*cols))
+    repaired = _stage(rate_nan_cleanup(table.join(affected, in_affected, "left_semi")).select(*TEXT_COLUMNS))
     write_text_rates(repaired, text_rates_path)
+    return counts
 
-    cleaned = read_text_rates(spark, text_rates_path)
-    added = _stage(backfill_cross_rates(typed_rate_history(cleaned), transformed_at=transformed_at))
-    as_text = added.select(
-        F.lit(None).cast("long").alias("id"),
-        "currency_pair",
-        "base",
-        "quote",
-        F.col("rate").cast("string").alias("rate"),
-        F.col("prev_rate").cast("string").alias("prev_rate"),
-        F.col("pct_change").cast("string").alias("pct_change"),
-        "rate_date",
-        "source",
-        "ingested_at",
-        "transformed_at",
-    )
-    append_partitions(as_text.select(*cols), text_rates_path, RATE_PARTITIONS)
+
+def append_missing_crosses(spark: SparkSession, text_rates_path: str, transformed_at: Column | None = None) -> DataFrame:
+    """Append the cross rows missing on dates whose legs exist to a stored rate
+    table, and return them. A rerun finds none."""
+    table = typed_rate_history(read_text_rates(spark, text_rates_path))
+    added = _stage(backfill_cross_rates(table, transformed_at=transformed_at))
+    numbers = {c: F.col(c).cast("string") for c in ("rate", "prev_rate", "pct_change")}
+    as_text = added.withColumns({"id": F.lit(None).cast("long"), **numbers})
+    append_partitions(as_text.select(*TEXT_COLUMNS), text_rates_path, RATE_PARTITIONS)
+    return added
+
+
+def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Column | None = None) -> DataFrame:
+    """Repair a stored rate table that keeps numbers as text: clear NaN changes,
+    then append missing cross rows. Returns one report row. A second run
+    changes nothing and reports zeros."""
+    counts = clear_nan_changes(spark, text_rates_path)
+    cleaned = _stage(read_text_rates(spark, text_rates_path).select("rate_date", "prev_rate", "pct_change"))
+    added = append_missing_crosses(spark, text_rates_path, transformed_at)
 
     # The repaired table is the cleaned table plus the appended cross rows,
     # which hold no NaN text, so both figures come from frames already staged.
-    after = cleaned.select("rate_date", "prev_rate", "pct_change").unionByName(
+    after = cleaned.unionByName(
         added.select("rate_date", F.lit(None).cast("string").alias("prev_rate"), F.lit(None).cast("string").alias("pct_change"))
     )
     summary = after.agg(
@@ -346,22 +346,28 @@ def crypto_snapshot_documents(entries: DataFrame, ingested_at: Column | None = N
     )
 
 
+#: The members that landing adds, as text after or before another member.
+_ADDED = r'"(?:_ingested_at|_source)"\s*:\s*(?:"(?:[^"\\]|\\.)*"|null)'
+
+
 def forex_snapshot_documents(payloads: DataFrame, ingested_at: Column | None = None, source: str = "frankfurter") -> DataFrame:
     """One snapshot document per ``run_date`` and rate-service answer ``body``:
-    the answer's own members with the time and source of the ingest. Answers
-    that are no JSON objects give none; of several for one day the greatest text
-    is taken, so reruns agree."""
+    the answer's own text with the time and source of the ingest added, so that
+    every member stays as it was given. Answers that are no JSON objects or have
+    no rates object give none; of several for one day the greatest text is taken,
+    so reruns agree."""
     doc = J.parse_json_relaxed(F.col("body"))
-    members = F.try_variant_get(F.when(J.is_object(doc), doc), "$", "map<string,variant>")
-    own = F.map_filter(members, lambda name, _: ~name.isin("_ingested_at", "_source"))
-    added = F.create_map(
-        F.lit("_ingested_at"), _ingest_time(ingested_at).cast("variant"), F.lit("_source"), F.lit(source).cast("variant")
-    )
+    own = F.regexp_replace(F.regexp_replace("body", r",\s*" + _ADDED, ""), _ADDED + r"\s*,", "")
+    added = F.to_json(F.struct(_ingest_time(ingested_at).alias("_ingested_at"), F.lit(source).alias("_source")))
     return (
-        payloads.where(members.isNotNull())
+        payloads.where(J.is_object(doc) & J.is_object(J.field(doc, "rates")))
         .groupBy("run_date")
         .agg(F.max("body").alias("body"))
-        .select(F.lit(source).alias("source"), "run_date", F.to_json(F.map_concat(own, added), {"ignoreNullFields": "false"}).alias("body"))
+        .select(
+            F.lit(source).alias("source"),
+            "run_date",
+            F.concat(F.regexp_replace(own, r"\}\s*\z", ", "), F.substr(added, F.lit(2))).alias("body"),
+        )
     )
 
 

@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxpulse.operators import health, rate_queries, rates, tick_queries, ticks
-from fxpulse.operators.cross import backfill_cross_rates as _backfill_cross_rates
+from fxpulse.operators import health, prices, rate_queries, rates, tick_queries, ticks
+from fxpulse.operators.alerts import price_alerts
+from fxpulse.operators.candles import finished_candles
 from fxpulse.operators.cross import cross_rate_series as _cross_rate_series
 from fxpulse.operators.cross import snapshot_with_crosses as _snapshot_with_crosses
 from fxpulse.operators.rolling import (
@@ -24,16 +25,29 @@ from fxpulse.operators.rolling import (
     trailing_mean_arrival_buffer,
     trailing_mean_event_time,
 )
-from fxpulse.plans import jobs
+from fxpulse.plans import jobs, stored_ticks
+from fxpulse.plans.warehouse import rate_warehouse, refresh_warehouse
 from fxpulse.session import new_work_dir, prepare
+from fxpulse.sources.documents import FOREX_PREFIX, latest_versions, run_date_of_key
 from fxpulse.sources.documents import read_snapshot_documents as _read_snapshot_documents
 from fxpulse.sources.documents import stale_forex_payloads as _stale_forex_payloads
-from fxpulse.sources.sinks import import_rates, import_text_rates, land_snapshots, publish_messages, read_landed_snapshots, read_rates
+from fxpulse.sources.sinks import (
+    import_rates,
+    import_text_rates,
+    land_snapshots,
+    publish_messages,
+    read_landed_snapshots,
+    read_rates,
+    read_text_rates,
+)
+from fxpulse.sources.table_set import TableSet
 from fxpulse.sources.tables import read_table, table_exists
 from fxpulse.sources.tick_feed import decode_tick_feed as _decode_tick_feed
+from fxpulse.streaming.live_tables import live_cards, replay_into_tables
 from fxpulse.streaming.tick_stream import replay_topic
 
 TICK_AS_OF = dt.datetime(2025, 12, 24, tzinfo=dt.timezone.utc)
+STALE_AS_OF = dt.datetime(2025, 12, 24, 1, 45, tzinfo=dt.timezone.utc)
 RATE_AS_OF = dt.date(2025, 6, 30)
 RUN_DATE = dt.date(2025, 6, 27)
 WINDOW_SECONDS = 60
@@ -93,6 +107,16 @@ def ops_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_queries.ops_timeline(_t(spark, tables_dir, "tick_rows_enriched"), TICK_AS_OF, 120)
 
 
+def freshness_pulse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and ingest lag of every minute of six hours, silent ones included."""
+    return tick_queries.freshness_pulse(_t(spark, tables_dir, "tick_rows_enriched"), TICK_AS_OF, 360)
+
+
+def stale_stream_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked coins that had no tick written for two minutes."""
+    return tick_queries.stale_stream_coins(_t(spark, tables_dir, "tick_rows"), STALE_AS_OF)
+
+
 # ------------------------------------------------------------------- health
 
 
@@ -217,9 +241,7 @@ def daily_rates_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rates_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{new_work_dir(spark, 'repair')}/rates_text"
-    import_text_rates(_t(spark, tables_dir, "rate_history"), path)
-    return jobs.rates_repair(spark, path)
+    return jobs.rates_repair(spark, _imported_text_rates(spark, tables_dir))
 
 
 def crypto_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,6 +251,25 @@ def crypto_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.crypto_document_entries(read_landed_snapshots(spark, store))
 
 
+def forex_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every day's forex answer as a document, and list the rates that the
+    landed documents hold. The answers are taken from the latest documents."""
+    store = new_work_dir(spark, "landing")
+    docs = latest_versions(_t(spark, tables_dir, "landed_documents").where(F.col("object_key").startswith(FOREX_PREFIX)))
+    answers = docs.select(run_date_of_key(F.col("object_key")).alias("run_date"), "body").where("run_date IS NOT NULL")
+    land_snapshots(jobs.forex_snapshot_documents(answers), store)
+    return rates.forex_document_entries(read_landed_snapshots(spark, store))
+
+
+def monthly_rate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures of every pair after all landed snapshots are loaded."""
+    path = _imported_rates(spark, tables_dir, "warehouse")
+    jobs.daily_rates_backfill(spark, _t(spark, tables_dir, "landed_documents"), path)
+    tables = rate_warehouse(spark, new_work_dir(spark, "warehouse"))
+    refresh_warehouse(tables, read_rates(spark, path))
+    return tables.read("monthly_rates")
+
+
 # ------------------------------------------------------------ rate table reads
 
 
@@ -236,8 +277,17 @@ def typed_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark, tables_dir)
 
 
+def _imported_text_rates(spark: SparkSession, tables_dir: str) -> str:
+    path = f"{new_work_dir(spark, 'repair')}/rates_text"
+    import_text_rates(_t(spark, tables_dir, "rate_history"), path)
+    return path
+
+
 def rate_nan_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_nan_cleanup(_t(spark, tables_dir, "rate_history"))
+    """The stored table after its NaN changes were cleared."""
+    path = _imported_text_rates(spark, tables_dir)
+    jobs.clear_nan_changes(spark, path)
+    return read_text_rates(spark, path)
 
 
 def nan_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +303,8 @@ def duplicate_rate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _backfill_cross_rates(_typed(spark, tables_dir))
+    """The cross rows that were missing from the stored table and are now in it."""
+    return jobs.append_missing_crosses(spark, _imported_text_rates(spark, tables_dir))
 
 
 def rate_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,6 +356,16 @@ def pair_row_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_queries.pair_row_change(_typed(spark, tables_dir))
 
 
+def pair_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, worst fall and correlation with BTC of every pair."""
+    return rate_queries.pair_risk_profile(pair_row_change(spark, tables_dir))
+
+
+def coin_prices_in_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored coin rate in euro and the other forex currencies."""
+    return prices.coin_prices_in_currencies(_typed(spark, tables_dir))
+
+
 def cross_rate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cross_rate_series(_typed(spark, tables_dir), RATE_AS_OF, 30)
 
@@ -388,6 +449,37 @@ def tick_stream_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _live_tables(spark: SparkSession, tables_dir: str) -> TableSet:
+    return replay_into_tables(spark, _t(spark, tables_dir, "tick_feed"), new_work_dir(spark, "live-tables"))
+
+
+def live_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's live card, read from the tick tables that the stream keeps."""
+    return live_cards(_live_tables(spark, tables_dir))
+
+
+def tick_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute, hour and day candles that the stream keeps up to date."""
+    return finished_candles(_live_tables(spark, tables_dir).read("candles"))
+
+
+def tick_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for coins that strayed at least 0.1% from their trailing mean."""
+    return price_alerts(_live_tables(spark, tables_dir).read("alert_slots"))
+
+
+def recover_legacy_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected ticks that only lack a pair, after they joined the raw ticks."""
+    tables = stored_ticks.topic_tables(spark, new_work_dir(spark, "recovery"))
+    stored_ticks.store_topic(tables, _t(spark, tables_dir, "tick_feed"))
+    return stored_ticks.recover_legacy_ticks(tables)
+
+
+def snapshot_stream_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each daily crypto rate against the live tick at that moment."""
+    return prices.snapshot_stream_check(clean_crypto_rates(spark, tables_dir), _staged_raw_ticks(spark, tables_dir))
+
+
 def spot_quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.spot_quotes_to_ticks(_t(spark, tables_dir, "spot_responses"))
 
@@ -400,6 +492,5 @@ def spot_tick_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_enriched_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = f"{new_work_dir(spark, 'rebuild')}/tick_rows_enriched"
-    jobs.rebuild_enriched_ticks(_t(spark, tables_dir, "tick_rows")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    tables = stored_ticks.enriched_table(spark, new_work_dir(spark, "rebuild"))
+    return stored_ticks.replace_enriched_ticks(tables, _t(spark, tables_dir, "tick_rows"))

@@ -58,7 +58,7 @@ class TableSet:
         last, path = self.last_batch(), f"{self._root}/{name}"
         if last < 0 or not self._files.exists(self._hadoop.Path(path)):
             return self._spark.createDataFrame([], self._schemas[name])
-        rows = self._spark.read.schema(f"{self._schemas[name]}, batch long").parquet(path).where(F.col("batch") <= last)
+        rows = self._spark.read.schema(f"{self._schemas[name]}, is_row boolean, batch long").parquet(path).where(F.col("batch") <= last)
         by = self._newest.get(name)
         if by == WHOLE:
             # Only folder names are read for this.
@@ -66,11 +66,13 @@ class TableSet:
         elif by:
             newest = rows.groupBy(F.col(by).alias("_by")).agg(F.max("batch").alias("_batch"))
             rows = rows.join(newest, F.col(by).eqNullSafe(F.col("_by")) & (F.col("batch") == F.col("_batch"))).drop("_by", "_batch")
-        return rows.drop("batch")
+        return rows.where("is_row").select(*self._columns(name))
 
-    def write(self, tables: dict[str, DataFrame], batch: int | None = None) -> None:
+    def write(self, tables: dict[str, DataFrame], batch: int | None = None, emptied: dict[str, DataFrame] | None = None) -> None:
         """Change the given tables in one step, as the next batch unless its
-        number is given (then a complete one is not written again).
+        number is given (then a complete one is not written again). ``emptied``
+        has, by table, the values of its ``newest`` column that may be left
+        without rows.
 
         Files that this object wrote and that newer ones replace are removed
         with the next batch, so that running reads can end.
@@ -82,7 +84,10 @@ class TableSet:
         replaced = []
         for name, rows in tables.items():
             path, by = f"{self._root}/{name}/batch={batch}", self._newest.get(name)
-            rows = rows.select(*self._spark.createDataFrame([], self._schemas[name]).columns)
+            rows = rows.select(*self._columns(name))
+            rows = rows.withColumn("is_row", F.lit(True))
+            if name in (emptied or {}):
+                rows = rows.unionByName(emptied[name].select(by, F.lit(False).alias("is_row")), allowMissingColumns=True)
             writer = rows.repartition(by).write.partitionBy(by) if by and by != WHOLE else rows.write
             writer.mode("overwrite").parquet(path)
             for part in self._parts(path, by):
@@ -94,6 +99,9 @@ class TableSet:
             self._files.delete(self._hadoop.Path(path), True)
         self._replaced = replaced
 
+    def _columns(self, name: str) -> list[str]:
+        return self._spark.createDataFrame([], self._schemas[name]).columns
+
     def _parts(self, path: str, by: str | None) -> list[str]:
         """The folders of a batch that later batches may replace."""
         if not by or by == WHOLE:

@@ -30,10 +30,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
     """Whether the table's files are present (a metadata call, no data read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return path_exists(spark, table_path(tables_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
 
 
 def read_jdbc_table(
