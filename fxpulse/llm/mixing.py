@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
 A source whose target is r times its size gives every document floor(r) sure
-copies. The rest of the target, a share p of the source, goes to documents in
-Pareto order: a document with random odds u / (1 - u) and inclusion odds
-p / (1 - p) ranks by their quotient, and places go to the lowest ranks until
-the source's words are used up. The sample thus has a fixed size in words, not
+copies. The rest of the target goes to documents in Pareto order: a document
+with random odds u / (1 - u) and inclusion odds p / (1 - p) ranks by their
+quotient, and places go to the lowest ranks until the source's words are used
+up. The odds are the same for documents of usual length and fall with length
+beyond that, so that a few very long ones don't fill a small source; their
+level is set so that the expected words are those of the target. The sample thus has a fixed size in words, not
 an expected one. A document longer than what is still open is passed over and
 places go on in rank order, until no document left fits.
 
@@ -17,12 +19,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpulse.llm.common import small_side, stage
 
 RANK_BANDS = 4096
+#: Documents longer than this many times their source's mean have lower odds.
+USUAL_LENGTH = 8
 
 
 def source_targets(sizes: DataFrame, max_repeats: float = 3.0) -> DataFrame:
@@ -61,6 +65,37 @@ def cycling_weights(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     return sizes.withColumn("weight", (F.row_number().over(order) - 1) % cycle + 1)
 
 
+def _length_class(size: Column) -> Column:
+    """Lengths of one class are at most twice each other."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def _weight(length_class: Column, mean: Column) -> Column:
+    """How much a document's length lowers its odds, from 1 down."""
+    return F.least(F.lit(1.0), USUAL_LENGTH * mean / F.pow(F.lit(2.0), length_class))
+
+
+def inclusion_odds(classes: Column, mean: Column, places: Column) -> Column:
+    """The odds of documents of usual length for which the expected words are
+    ``places``. ``classes`` is an array of ``length_class`` and ``words``.
+    The words rise with the odds, so their logarithm is halved in on."""
+
+    def expected(odds: Column) -> Column:
+        def add(total: Column, x: Column) -> Column:
+            own = odds * _weight(x["length_class"], mean)
+            return total + x["words"] * own / (1 + own)
+
+        return F.aggregate(classes, F.lit(0.0), add)
+
+    def halve(bounds: Column, _: Column) -> Column:
+        middle = (bounds["low"] + bounds["high"]) / 2
+        enough = expected(F.exp(middle)) >= places
+        return F.struct(F.when(enough, bounds["low"]).otherwise(middle).alias("low"), F.when(enough, middle).otherwise(bounds["high"]).alias("high"))
+
+    start = F.struct(F.lit(-40.0).alias("low"), F.lit(40.0).alias("high"))
+    return F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(50)), start, halve)["high"])
+
+
 def _cuts(ranked: DataFrame, places: DataFrame) -> DataFrame:
     """Which documents get the places of their source: one row a source with
     ``_cut_source`` and ``_cuts``, an array of ``open`` and ``until``.
@@ -111,21 +146,27 @@ def mix_sources(sized: DataFrame, weigh=cycling_weights, max_repeats: float = 3.
     """
     sized = sized.select(F.col("doc_id").cast("long"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
     sized = stage(sized.withColumn("_row", F.monotonically_increasing_id()))
-    sources = stage(
+    lengths = sized.groupBy("source", _length_class(F.col("size")).alias("length_class")).agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("_n"))
+    sums = lengths.groupBy(F.col("source").alias("_source")).agg(
+        F.collect_list(F.struct("length_class", "words")).alias("_classes"), (F.sum("words") / F.sum("_n")).alias("_mean")
+    )
+    sources = (
         source_targets(weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), max_repeats)
         .withColumn("_rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
         .withColumn("_sure", F.floor("_rate"))
-        .withColumn("_p", F.col("_rate") - F.col("_sure"))
         .withColumn("_places", F.round(F.col("target") - F.col("_sure") * F.col("source_size")).cast("long"))
-        .withColumnRenamed("source", "_source")
+        .join(sums, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_odds", inclusion_odds(F.col("_classes"), F.col("_mean"), F.col("_places")))
+        .drop("source", "_classes")
     )
+    sources = stage(sources)
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     ranked = (
         sized.join(small_side(sources), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_rank", u / (1 - u) * (1 - F.col("_p")) / F.greatest("_p", F.lit(1e-12)))
+        .withColumn("_rank", u / (1 - u) / (F.col("_odds") * _weight(_length_class(F.col("size")), F.col("_mean"))))
         .withColumn("_key", F.struct("_rank", "doc_id", "size", "_row"))
-        # Ranks rise with u inside a source, so these bands are of equal size.
-        .withColumn("_band", F.floor(u * RANK_BANDS).cast("int"))
+        # For documents of usual length these bands, which rise with the rank, are of equal size.
+        .withColumn("_band", F.floor((1 - 1 / (1 + F.col("_rank") * F.col("_odds"))) * RANK_BANDS).cast("int"))
     )
     cuts = small_side(_cuts(ranked, sources.select("_source", F.col("_places").alias("_open"))))
     placed = F.exists("_cuts", lambda x: (F.col("size") <= x["open"]) & F.coalesce(F.col("_key") < x["until"], F.lit(True)))

@@ -114,6 +114,22 @@ def test_mix_passes_over_a_huge_document(spark):
             assert 0 <= r.target - r.taken < 100
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    sizes = [100] * 6000 + [3000] * 240
+    sized = spark.createDataFrame([(i, "ab"[i % 2], n) for i, n in enumerate(sizes)], "doc_id long, source string, size long")
+    weigh = lambda sources: sources.withColumn("weight", F.when(F.col("source") == "b", 3).otherwise(1))
+    runs = 4
+    taken = sum(np.array([r.copies for r in mix_sources(sized, weigh, seed=seed).orderBy("doc_id").collect()]) for seed in range(runs)) / runs
+    # Half of source a is taken. Its long documents have fewer odds than the
+    # others: 8 times the mean of 211.5 words over the class's 2,048.
+    weight = 8 * 660_000 / 3120 / 2048
+    odds = min(np.linspace(0.01, 20, 20_000), key=lambda x: abs(300 * x / (1 + x) + 360 * x * weight / (1 + x * weight) - 330))
+    for long, want in ((False, odds / (1 + odds)), (True, odds * weight / (1 + odds * weight))):
+        own = [taken[i] for i in range(0, len(sizes), 2) if (sizes[i] > 100) == long]
+        assert abs(np.mean(own) - want) < 0.05
+    assert want < odds / (1 + odds)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for group in range(12):
