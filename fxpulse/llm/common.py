@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxpulse.session import shared_dir
+from fxpulse.session import new_work_dir, shared_dir
 
 #: Runs of anything but ASCII white space: a word of the word-counting operators.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +26,14 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage_large(df: DataFrame) -> DataFrame:
+    """Like ``stage``, as compressed Parquet files: for tables of many rows, of
+    which checkpoints take several times the space."""
+    path = new_work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int = 300_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 

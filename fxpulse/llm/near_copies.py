@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxpulse.llm.common import small_side, stage
+from fxpulse.llm.common import small_side, stage, stage_large
 from fxpulse.llm.components import connected_components
 
 #: Items on each side of one block of comparisons.
@@ -108,7 +108,7 @@ def group_near_copies(
     keys = own.where("item = first").select("item", F.explode("bands").alias("key"))
     shared = keys.groupBy(F.col("key").alias("_key")).agg(F.min("item").alias("first"), F.max("item").alias("_last"))
     shared = small_side(stage(shared.where("first <> _last").drop("_last")), 600_000)
-    members = stage(keys.join(shared, F.col("key") == F.col("_key")).select("key", "item", "first"))
+    members = stage_large(keys.join(shared, F.col("key") == F.col("_key")).select("key", "item", "first"))
     pair_type = T.StructType([T.StructField(x, members.schema["item"].dataType) for x in ("a", "b")])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def group_near_copies(
         .select("key", "zone", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "group")
     )
     # Most blocks hold a few items: many go into one call.
-    dealt = stage(sift(stage(dealt)))
+    dealt = stage(sift(stage_large(dealt)))
     sets = texts(stage(dealt.select(F.col("item").alias("wanted")).distinct()))
     lot = F.pmod(F.xxhash64(*BLOCK_KEYS), F.lit(1 + dealt.count() // LOT))
     more = (
