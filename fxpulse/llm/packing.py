@@ -12,23 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxpulse.llm.common import in_steps, stage
-from fxpulse.llm.tokens import TextEncoder
+from fxpulse.llm.tokens import TextEncoder, text_encoder
 
 END = np.zeros(1, "<u4").tobytes()
 GROUP_ROWS = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, longest: int = 2048) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, longest: int = 2048, keep_words: bool = False) -> DataFrame:
     """Each text's ids with end id 0, cut into pieces of ``longest`` ids.
 
     ``docs`` has ``doc_id`` and ``text`` (null counts as empty, and so gives
     the end id alone). ``start`` counts the document's ids before the piece;
     ``ids`` are little-endian unsigned 32-bit integers.
+
+    ``keep_words`` lets worker processes keep the words they know between tasks:
+    faster, but their memory is missing for whatever runs next.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = (text_encoder if keep_words else TextEncoder)(tokenizer)
         for batch in batches:
             doc_ids, texts = (column.to_pylist() for column in batch.columns)
             texts = [x or "" for x in texts]

@@ -41,7 +41,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in training sequences
     of 2,048 tokens, with a checksum of its ids."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"))
+    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"), keep_words=True)
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
