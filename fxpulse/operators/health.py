@@ -76,6 +76,62 @@ def stream_health_status(counters: DataFrame, as_of: dt.datetime | str) -> DataF
     )
 
 
+def stream_service_levels(raw: DataFrame, enriched: DataFrame, stale_minutes: int = 2, target_seconds: int = FRESHNESS_SLA_S) -> DataFrame:
+    """Measured service of the stream for every coin and UTC day between the
+    first and the last write of the raw table, days without writes included.
+
+    ``uptime_pct`` is the share of the day's whole minutes at which the coin had
+    a write less than ``stale_minutes`` old, ``on_time_pct`` the share of writes
+    at most ``target_seconds`` after their tick, and ``failed_writes`` counts
+    writes that the enriched table lacks. Shares of nothing are null.
+    """
+    minute_us, day_us = 60_000_000, 86_400_000_000
+    written = F.unix_micros("ingested_at")
+    writes = raw.where("ingested_at IS NOT NULL")
+    tick = ["coin", "event_time", "price_usd"]
+    stored = enriched.select(*tick).distinct().withColumn("_stored", F.lit(True))
+    on_time = written - F.unix_micros("event_time") <= target_seconds * 1_000_000
+    daily = (
+        writes.join(stored, tick, "left")
+        .groupBy("coin", F.to_date("ingested_at").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("writes"),
+            (F.count_if(on_time) / F.count(F.lit(1)) * 100).alias("on_time_pct"),
+            F.count_if(F.col("_stored").isNull()).alias("failed_writes"),
+        )
+    )
+
+    # A write keeps its coin fresh at the next whole minute and those after it.
+    span = writes.agg(F.struct(F.min(written).alias("first"), F.max(written).alias("last"))).scalar()
+    fresh = (
+        writes.select("coin", F.ceil(written / minute_us).alias("_minute")).distinct()
+        .select("coin", F.explode(F.sequence("_minute", F.col("_minute") + (stale_minutes - 1))).alias("_minute")).distinct()
+        .where(F.col("_minute") * minute_us <= span["last"])
+        .groupBy("coin", F.to_date(F.timestamp_micros(F.col("_minute") * minute_us)).alias("date"))
+        .agg(F.count(F.lit(1)).alias("_fresh"))
+    )
+    start = F.unix_date("date") * F.lit(day_us)
+    opened = F.ceil(F.greatest(F.col("_span.first"), start) / minute_us)
+    closed = F.floor(F.least(F.col("_span.last"), start + (day_us - 1)) / minute_us)
+    minutes = closed - opened + 1
+    to_day = lambda end: F.to_date(F.timestamp_micros(F.col(f"_span.{end}")))
+    return (
+        writes.select("coin").distinct()
+        .withColumn("_span", span)
+        .withColumn("date", F.explode(F.sequence(to_day("first"), to_day("last"))))
+        .join(daily, ["coin", "date"], "left")
+        .join(fresh, ["coin", "date"], "left")
+        .select(
+            "coin",
+            "date",
+            F.coalesce("writes", F.lit(0)).alias("writes"),
+            F.when(minutes > 0, F.coalesce("_fresh", F.lit(0)) / minutes * 100).alias("uptime_pct"),
+            "on_time_pct",
+            F.coalesce("failed_writes", F.lit(0)).alias("failed_writes"),
+        )
+    )
+
+
 def freshness_checks(
     spark: SparkSession,
     raw: DataFrame | None,

@@ -90,30 +90,33 @@ def tick_reject_counts(validated: DataFrame) -> DataFrame:
     )
 
 
-def spot_quotes_to_ticks(responses: DataFrame, source: str = DEFAULT_TICK_SOURCE) -> DataFrame:
-    """Ticks from successful spot-price responses, stamped with the fetch time.
+def spot_amounts(responses: DataFrame) -> DataFrame:
+    """The price that each successful spot-price response holds, as text.
 
     Only status 200 with a JSON object body whose ``data`` object has an
-    ``amount`` that is a string or number holding a finite decimal; the coin is
-    the response row's own coin. Rows repeated under one response id count once.
+    ``amount`` that is a string or number holding a finite decimal. Rows
+    repeated under one response id count once.
     """
     doc = J.parse_json_relaxed(F.col("body"))
     data = J.field(doc, "data")
     amount = J.field(data, "amount")
     text = F.trim(J.as_text(amount))
-    amount_value = F.when(
-        J.is_object(data) & (J.is_string(amount) | J.is_number(amount)) & is_number_text(text), text.try_cast("double")
-    )
-    ticks = (
+    usable = J.is_object(doc) & J.is_object(data) & (J.is_string(amount) | J.is_number(amount)) & is_number_text(text)
+    return (
         responses.dropDuplicates(["response_id"])
         .where(F.col("status_code") == 200)
-        .select("response_id", "coin", "requested_at", J.is_object(doc).alias("_obj"), amount_value.alias("_amount"))
-        .where(F.col("_obj") & (F.abs("_amount") < float("inf")))
+        .select("response_id", "coin", "requested_at", F.when(usable, text).alias("amount"))
+        .where(F.abs(F.col("amount").try_cast("double")) < float("inf"))
     )
-    return ticks.select(
+
+
+def spot_quotes_to_ticks(responses: DataFrame, source: str = DEFAULT_TICK_SOURCE) -> DataFrame:
+    """Ticks from successful spot-price responses (see ``spot_amounts``),
+    stamped with the fetch time; the coin is the response row's own coin."""
+    return spot_amounts(responses).select(
         "response_id",
         "coin",
-        F.col("_amount").alias("price_usd"),
+        F.col("amount").try_cast("double").alias("price_usd"),
         F.concat("coin", F.lit("/USD")).alias("pair"),
         F.col("requested_at").alias("event_time"),
         F.lit(source).alias("source"),

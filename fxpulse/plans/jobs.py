@@ -20,6 +20,7 @@ from fxpulse.functions import json as J
 from fxpulse.functions.numeric import decimal_from_text, is_nan_text, pct_change, positive_or_null
 from fxpulse.functions.times import as_day
 from fxpulse.operators.cross import backfill_cross_rates
+from fxpulse.operators.rate_history import checked_changes, missing_coin_rates, wrong_changes
 from fxpulse.operators.rates import (
     cleaned_daily_rates,
     daily_rate_change,
@@ -29,7 +30,7 @@ from fxpulse.operators.rates import (
 )
 from fxpulse.operators.rolling import trailing_mean_arrival_buffer
 from fxpulse.operators.ticks import TRACKED_COINS
-from fxpulse.schemas import RATE_COLUMNS, RATE_HISTORY_TEXT
+from fxpulse.schemas import RATE_COLUMNS, RATE_HISTORY_TEXT, RATES
 from fxpulse.sources.documents import CRYPTO_PREFIX, FOREX_PREFIX
 from fxpulse.sources.sinks import (
     RATE_PARTITIONS,
@@ -238,6 +239,14 @@ def daily_rates_backfill(
 # ---------------------------------------------------------------- repair
 
 
+def _in_partitions(table: DataFrame, affected: DataFrame) -> DataFrame:
+    """The table's rows in the partitions that ``affected`` names. Null-safe:
+    rows without a date or source live in the default partition."""
+    named = affected.select(*[F.col(c).alias(f"_{c}") for c in RATE_PARTITIONS])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RATE_PARTITIONS]
+    return table.join(named, same, "left_semi")
+
+
 def clear_nan_changes(spark: SparkSession, text_rates_path: str) -> DataFrame:
     """Set NaN text in prev_rate and pct_change of a stored rate table to null,
     rewriting only the partitions that hold such text. Returns one row with the
@@ -250,11 +259,7 @@ def clear_nan_changes(spark: SparkSession, text_rates_path: str) -> DataFrame:
             F.count_if(is_nan_text(F.col("pct_change"))).alias("pct_nan_cleared"),
         )
     )
-    # Null-safe: rows without a date or source live in the default partition.
-    in_affected = F.lit(True)
-    for c in RATE_PARTITIONS:
-        in_affected = in_affected & table[c].eqNullSafe(affected[c])
-    repaired = _stage(rate_nan_cleanup(table.join(affected, in_affected, "left_semi")).select(*TEXT_COLUMNS))
+    repaired = _stage(rate_nan_cleanup(_in_partitions(table, affected)).select(*TEXT_COLUMNS))
     write_text_rates(repaired, text_rates_path)
     return counts
 
@@ -270,6 +275,31 @@ def append_missing_crosses(spark: SparkSession, text_rates_path: str, transforme
     return added
 
 
+def refresh_rate_changes(spark: SparkSession, rates_path: str) -> DataFrame:
+    """Correct previous rates and changes in the typed rate table that no longer
+    match its rates, and return the corrected rows with their old and new
+    values. Only partitions that hold such rows are written; a rerun finds none."""
+    table = read_rates(spark, rates_path)
+    wrong = _stage(wrong_changes(table))
+    affected = wrong.select(*RATE_PARTITIONS).distinct()
+    right = {"new_prev_rate": "prev_rate", "new_pct_change": "pct_change"}
+    write_rates(_stage(checked_changes(_in_partitions(table, affected), table).withColumnsRenamed(right).select(*RATE_COLUMNS)), rates_path)
+    return wrong
+
+
+def recover_coin_rates(spark: SparkSession, responses: DataFrame, rates_path: str, transformed_at: Column | None = None) -> DataFrame:
+    """Append the coin rates that the typed rate table lacks and raw price
+    responses hold, and return them. A rerun finds none. Their changes, and
+    those of the days after them, come with ``refresh_rate_changes``."""
+    found = _stage(missing_coin_rates(responses, read_rates(spark, rates_path)))
+    stamp = transformed_at if transformed_at is not None else F.localtimestamp()
+    unknown = {c: F.lit(None) for c in ("id", "prev_rate", "pct_change")}
+    rows = found.withColumns({**unknown, "transformed_at": stamp})
+    typed = [F.col(f.name).cast(f.dataType) for f in RATES.fields]
+    append_partitions(rows.select(*typed), rates_path, RATE_PARTITIONS)
+    return found
+
+
 def rates_repair(spark: SparkSession, text_rates_path: str, transformed_at: Column | None = None) -> DataFrame:
     """Repair a stored rate table that keeps numbers as text: clear NaN changes,
     then append missing cross rows. Returns one report row. A second run

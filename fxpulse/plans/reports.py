@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxpulse.operators import health, prices, rate_queries, rates, tick_queries, ticks
+from fxpulse.operators import health, prices, rate_history, rate_queries, rates, tick_queries, ticks
 from fxpulse.operators.alerts import price_alerts
 from fxpulse.operators.candles import finished_candles
 from fxpulse.operators.cross import cross_rate_series as _cross_rate_series
@@ -26,6 +26,7 @@ from fxpulse.operators.rolling import (
     trailing_mean_event_time,
 )
 from fxpulse.plans import jobs, stored_ticks
+from fxpulse.plans.version_table import add_loads, version_tables
 from fxpulse.plans.warehouse import rate_warehouse, refresh_warehouse
 from fxpulse.session import new_work_dir, prepare
 from fxpulse.sources.documents import FOREX_PREFIX, latest_versions, run_date_of_key
@@ -112,6 +113,11 @@ def freshness_pulse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_queries.freshness_pulse(_t(spark, tables_dir, "tick_rows_enriched"), TICK_AS_OF, 360)
 
 
+def stream_service_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability, on-time writes and failed writes of every coin and day."""
+    return health.stream_service_levels(_t(spark, tables_dir, "tick_rows"), _t(spark, tables_dir, "tick_rows_enriched"))
+
+
 def stale_stream_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked coins that had no tick written for two minutes."""
     return tick_queries.stale_stream_coins(_t(spark, tables_dir, "tick_rows"), STALE_AS_OF)
@@ -270,6 +276,31 @@ def monthly_rate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read("monthly_rates")
 
 
+def rate_cutover_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates rebuilt from the landed snapshots against the stored ones, by month."""
+    rebuilt = jobs.daily_rates_backfill(spark, _t(spark, tables_dir, "landed_documents"), f"{new_work_dir(spark, 'rebuilt')}/rates")
+    return rate_history.compare_rates(rebuilt.withColumn("id", F.lit(None).cast("long")), _typed(spark, tables_dir))
+
+
+def rate_change_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose previous rate or change was wrong and is now corrected."""
+    corrected = jobs.refresh_rate_changes(spark, _imported_rates(spark, tables_dir, "refresh"))
+    return corrected.select("id", "currency_pair", "rate_date", "old_prev_rate", "new_prev_rate", "old_pct_change", "new_pct_change")
+
+
+def coin_rate_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin rates that were missing from the stored table and are now in it."""
+    path = _imported_rates(spark, tables_dir, "recovery")
+    return jobs.recover_coin_rates(spark, _t(spark, tables_dir, "spot_responses"), path)
+
+
+def rate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each daily rate with the time it held."""
+    tables = version_tables(spark, new_work_dir(spark, "versions"))
+    add_loads(tables, _typed(spark, tables_dir))
+    return tables.read("rate_versions").drop("month")
+
+
 # ------------------------------------------------------------ rate table reads
 
 
@@ -475,6 +506,14 @@ def recover_legacy_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_ticks.recover_legacy_ticks(tables)
 
 
+def tick_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported tick table and the topic as one history with every tick once."""
+    tables = stored_ticks.tick_history(spark, new_work_dir(spark, "history"))
+    topic = ticks.raw_tick_rows(_validated(spark, tables_dir), keep_arrival=True).withColumnRenamed("broker_time", "ingested_at")
+    stored_ticks.merge_ticks(tables, _t(spark, tables_dir, "tick_rows"), topic)
+    return tables.read("tick_rows").drop("id")
+
+
 def snapshot_stream_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each daily crypto rate against the live tick at that moment."""
     return prices.snapshot_stream_check(clean_crypto_rates(spark, tables_dir), _staged_raw_ticks(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxpulse.operators.ticks import raw_tick_rows, rejected, validate_ticks
+from fxpulse.operators.ticks import DEFAULT_TICK_SOURCE, raw_tick_rows, rejected, validate_ticks
 from fxpulse.plans.jobs import rebuild_enriched_ticks
 from fxpulse.sources.table_set import WHOLE, TableSet
 from fxpulse.sources.tick_feed import MESSAGE_ID, decode_messages
@@ -15,6 +15,11 @@ QUARANTINE = (
     "kafka_partition int, kafka_offset bigint, broker_time timestamp, coin string, pair string, price_usd double, "
     "source string, reject_reason string, msg_value string, day date"
 )
+HISTORY = (
+    "id bigint, coin string, pair string, price_usd decimal(18,6), event_time timestamp, source string, "
+    "ingested_at timestamp, copies bigint"
+)
+TICK = ["coin", "pair", "price_usd", "event_time"]
 REBUILT = (
     "id bigint, coin string, pair string, price_usd decimal(18,6), event_time timestamp, "
     "vwap_1min decimal(18,6), pct_from_vwap decimal(10,4)"
@@ -66,3 +71,46 @@ def replace_enriched_ticks(tables: TableSet, tick_rows: DataFrame) -> DataFrame:
     place in one step: until then, and if the job fails, readers see the old one."""
     tables.write({"tick_rows_enriched": rebuild_enriched_ticks(tick_rows)})
     return tables.read("tick_rows_enriched")
+
+
+def tick_history(spark: SparkSession, root: str) -> TableSet:
+    """The lasting ``tick_rows`` below ``root``, with every tick once."""
+    return TableSet(spark, root, {"tick_rows": HISTORY})
+
+
+def distinct_ticks(rows: DataFrame) -> DataFrame:
+    """Each tick once, with its number of ``copies``, its earliest write time and
+    its source (the default stream if unknown, the smallest of several). Rows
+    that agree in coin, pair, price and event time are one tick."""
+    return rows.groupBy(*TICK).agg(
+        F.min(F.coalesce("source", F.lit(DEFAULT_TICK_SOURCE))).alias("source"),
+        F.min("ingested_at").alias("ingested_at"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+def merge_ticks(tables: TableSet, *exports: DataFrame) -> int:
+    """Add the ticks of raw-tick exports that the history doesn't hold yet, and
+    return their number. Ids go on from the stored ones in order of write time.
+
+    Only stored ticks from the exports' span of event time are compared, which
+    the files' statistics find without reading the others.
+    """
+    columns = [*TICK, "source", "ingested_at"]
+    rows = exports[0].select(*columns)
+    for export in exports[1:]:
+        rows = rows.unionByName(export.select(*columns))
+    given = distinct_ticks(rows).checkpoint()
+    at = F.unix_micros("event_time")
+    first, last = (F.timestamp_micros(F.lit(end)) for end in given.agg(F.min(at), F.max(at)).first())
+    stored = tables.read("tick_rows")
+    near = stored.where(F.col("event_time").between(first, last) | F.col("event_time").isNull())
+    known = near.select(*[F.col(c).alias(f"_{c}") for c in TICK])
+    new = given.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TICK], "left_anti")
+    # Sorted by every column that tells ticks apart, a repeated task numbers them alike.
+    order = ["ingested_at", "event_time", "coin", "pair", "price_usd"]
+    start = stored.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0] + 1
+    numbered = new.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id() + F.lit(start)).checkpoint()
+    if added := numbered.count():
+        tables.write({"tick_rows": numbered})
+    return added
