@@ -6,8 +6,11 @@ from decimal import Decimal
 
 import pytest
 
+from fxpulse.operators.health import stream_service_levels
 from fxpulse.operators.tick_queries import freshness_pulse, ops_timeline, recent_tick_count, stale_stream_coins
-from fxpulse.plans import stored_ticks
+from fxpulse.plans import reports, sql, stored_ticks
+from tests.compare import rows_of_duck, rows_of_spark, same_rows
+from tests.conftest import tables_dir
 
 UTC = dt.timezone.utc
 AT = dt.datetime(2024, 1, 15, 8, 0, tzinfo=UTC)
@@ -71,3 +74,50 @@ def test_silent_coins_show(spark):
     for coin in ("BTC", "ETH", "SOL"):
         fresh = recent_tick_count(frame.where(frame.coin == coin), AT).first()[0]
         assert (fresh == 0) == (coin in ("BTC", "SOL"))
+
+
+def test_history_holds_every_tick_once(spark):
+    second = lambda n: AT + dt.timedelta(seconds=n)
+    one = [
+        ("BTC", "BTC/USD", Decimal(5), AT, None, second(3)), ("BTC", "BTC/USD", Decimal(5), AT, "a", second(2)), ("BTC", "BTC/USD", None, AT, None, None),
+        ("BTC", "BTC/USD", None, AT, "z", None), ("btc", "BTC/USD", Decimal(5), AT, "z", second(1)),
+    ]
+    two = [("BTC", "BTC/USD", Decimal(5), AT, "b", second(1)), ("ETH", "ETH/USD", Decimal(5), second(9), "b", second(9))]
+    columns = "coin string, pair string, price_usd decimal(18,6), event_time timestamp, source string, ingested_at timestamp"
+    first, later = spark.createDataFrame(one, columns), spark.createDataFrame(two, columns)
+    tables = stored_ticks.tick_history(spark, tempfile.mkdtemp(prefix="/tmp/run-"))
+    assert stored_ticks.merge_ticks(tables, first, first.limit(0)) == 3
+    rows = {(r.coin, r.price_usd): (r.source, r.ingested_at and r.ingested_at.astimezone(UTC), r.copies) for r in tables.read("tick_rows").collect()}
+    assert rows == {("BTC", Decimal(5)): ("a", second(2), 2), ("BTC", None): ("coinbase_stream", None, 2), ("btc", Decimal(5)): ("z", second(1), 1)}
+    assert [stored_ticks.merge_ticks(tables, x) for x in (first, later, later, first.limit(0))] == [0, 1, 0, 0]
+    ticks = tables.read("tick_rows").orderBy("id").collect()
+    assert ticks[-1].coin == "ETH" and len({r.id for r in ticks}) == 4
+    assert recent_tick_count(tables.read("tick_rows"), second(9)).first()[0] == 3
+
+
+def test_history_of_both_exports_equals_sql(spark, duck):
+    want = f"""
+        WITH topic AS ({sql.load("raw_tick_rows")}),
+        arrived AS (SELECT DISTINCT kafka_partition, kafka_offset, broker_time FROM tick_feed),
+        both_exports AS (
+            SELECT coin, pair, price_usd, event_time, source, ingested_at FROM tick_rows
+            UNION ALL SELECT coin, pair, price_usd, event_time, source, broker_time FROM topic JOIN arrived USING (kafka_partition, kafka_offset))
+        SELECT coin, pair, price_usd, event_time, min(coalesce(source, 'coinbase_stream')), min(ingested_at), count(*) FROM both_exports GROUP BY ALL"""
+    for scale in ("sf0.01", "odd"):
+        assert same_rows(rows_of_spark(reports.tick_history(spark, tables_dir(scale))), rows_of_duck(duck(scale), want))
+
+
+def test_service_of_quiet_days_and_failed_writes(spark):
+    second = lambda n: AT + dt.timedelta(seconds=n)
+    raw = [
+        ("BTC", AT, Decimal(1), AT), ("BTC", AT, Decimal(1), second(11)), ("BTC", second(20), Decimal(2), second(10)),
+        ("ETH", AT, Decimal(1), second(2 * 86400)), ("SOL", AT, Decimal(1), None),
+    ]
+    frame = spark.createDataFrame(raw, "coin string, event_time timestamp, price_usd decimal(18,6), ingested_at timestamp")
+    enriched = frame.where("price_usd = 1 AND coin = 'BTC'").drop("ingested_at")
+    got = {(r.coin, r.date.day): tuple(r)[2:] for r in stream_service_levels(frame, enriched).collect()}
+    assert got.keys() == {(coin, day) for coin in ("BTC", "ETH") for day in (15, 16, 17)}
+    # Fresh at 8:00, 8:01 and 8:02 of the 960 minutes left of the first day.
+    assert got["BTC", 15] == pytest.approx((3, 300 / 960, 200 / 3, 1))
+    assert got["BTC", 16] == (0, 0.0, None, 0)
+    assert got["ETH", 17] == pytest.approx((1, 100 / 481, 0, 1))
