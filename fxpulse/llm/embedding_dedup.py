@@ -5,11 +5,13 @@ nearest codewords is the vector's cell in a grid. A vector is compared with
 what lies in the cells nearest to it, in order of the sum of both halves'
 distances. How many cells that takes for the wanted recall is measured on the
 sample that the codebooks are fitted on, with partners placed exactly at the
-threshold, which are the hardest to find.
+threshold, which are the hardest to find. The more vectors the largest label
+has, the finer the grid, so that its cells stay about as full.
 """
 
 from __future__ import annotations
 
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,10 @@ from fxpulse.llm.components import connected_components
 
 #: Vectors that the codebooks are fitted on at most.
 SAMPLE = 10_000
-CODEWORDS = 12
+#: Least and most codewords of each half; their square is the number of cells.
+CODEWORDS = 12, 128
+#: Vectors of the largest label that a cell should hold on average.
+CELL = 256
 #: Vectors on each side of one block of comparisons.
 BLOCK = 4096
 
@@ -48,28 +53,35 @@ class MultiIndex(NamedTuple):
         return np.take_along_axis(order[0], i[first], axis=1) * n + np.take_along_axis(order[1], j[first], axis=1)
 
 
-def _codebook(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    book = points[rng.choice(len(points), CODEWORDS, replace=len(points) < CODEWORDS)]
+def codewords_for(vectors: int) -> int:
+    """Codewords of each half for a label of ``vectors`` vectors."""
+    return min(max(isqrt(vectors // CELL), CODEWORDS[0]), CODEWORDS[1])
+
+
+def _codebook(points: np.ndarray, codewords: int, rng: np.random.Generator) -> np.ndarray:
+    book = points[rng.choice(len(points), codewords, replace=len(points) < codewords)]
     for _ in range(10):
         nearest = (((book**2).sum(axis=1)) - 2 * points @ book.T).argmin(axis=1)
         book = np.array([points[nearest == k].mean(axis=0) if (nearest == k).any() else book[k] for k in range(len(book))])
     return book
 
 
-def fit_index(sample: np.ndarray, threshold: float, recall: float = 0.999) -> MultiIndex:
+def fit_index(sample: np.ndarray, threshold: float, codewords: int = CODEWORDS[0], recall: float = 0.999) -> MultiIndex:
     """Fit codebooks on unit vectors and find the visits that reach ``recall``
     for pairs with a cosine of ``threshold``, visiting from either side."""
     rng = np.random.default_rng(4)
     half = sample.shape[1] // 2
-    index = MultiIndex((_codebook(sample[:, :half], rng), _codebook(sample[:, half:], rng)), 1)
+    index = MultiIndex((_codebook(sample[:, :half], codewords, rng), _codebook(sample[:, half:], codewords, rng)), 1)
     x = sample[:2000]
     aside = rng.normal(size=x.shape)
     aside -= (aside * x).sum(axis=1, keepdims=True) * x
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     y = threshold * x + np.sqrt(1 - threshold**2) * aside
-    of_x, of_y = (index.cells(v, CODEWORDS**2) for v in (x, y))
-    needed = np.minimum((of_x == of_y[:, :1]).argmax(axis=1), (of_y == of_x[:, :1]).argmax(axis=1)) + 1
-    return index._replace(visits=int(np.ceil(np.quantile(needed, recall))))
+    needed = []
+    for i in range(0, len(x), 200):  # all cells of a few vectors at once
+        of_x, of_y = (index.cells(v[i : i + 200], codewords**2) for v in (x, y))
+        needed.append(np.minimum((of_x == of_y[:, :1]).argmax(axis=1), (of_y == of_x[:, :1]).argmax(axis=1)) + 1)
+    return index._replace(visits=int(np.ceil(np.quantile(np.concatenate(needed), recall))))
 
 
 def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -87,15 +99,21 @@ def _link_block(table: pa.Table, threshold: float) -> pa.Table:
     visitor = table.column("visitor").to_numpy(zero_copy_only=False)
     items, sizes = (table.column(x).to_numpy() for x in ("item", "size"))
     homes = table.column("home").to_numpy()
-    vectors = _unit(table.column("vector"))
     xs, ys = np.flatnonzero(visitor), np.flatnonzero(~visitor)
+    if not len(xs) or not len(ys):
+        return pa.table({"item": items[:0], "links": items[:0], "root": items[:0]})
+    vectors = _unit(table.column("vector"))
     links = vectors[xs] @ vectors[ys].T >= threshold
     links &= items[xs][:, None] != items[ys]
-    visits = np.zeros((len(ys), CODEWORDS**2), bool)
+    # Which of the visitors' own cells each resident visits.
+    own, of_visitor = np.unique(homes[xs], return_inverse=True)
     cells = table.column("cells").combine_chunks()
     cells = cells.flatten().to_numpy().reshape(len(cells), -1)[ys]
-    np.put_along_axis(visits, cells, True, axis=1)
-    once = links & ~visits[:, homes[xs]].T
+    at = np.minimum(np.searchsorted(own, cells), len(own) - 1)
+    resident, visit = np.nonzero(own[at] == cells)
+    visits = np.zeros((len(ys), len(own)), bool)
+    visits[resident, at[resident, visit]] = True
+    once = links & ~visits[:, of_visitor].T
     counts = np.concatenate([links @ sizes[ys], sizes[xs] @ once])
     # Everything that hangs together gets its least item.
     ids = np.concatenate([xs, ys])
@@ -141,7 +159,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     )
     sample = unique.orderBy(F.xxhash64("item"), "item").limit(SAMPLE).select("vector").toArrow()
     nothing = vectors.sparkSession.createDataFrame([], "item long, links long, root long")
-    found = nothing if not len(sample) else _links(unique, fit_index(_unit(sample.column(0)), threshold), threshold)
+    found = nothing
+    if len(sample):
+        largest = unique.groupBy("label").count().agg(F.max("count")).first()[0]
+        found = _links(unique, fit_index(_unit(sample.column(0)), threshold, codewords_for(largest)), threshold)
     found = stage(found)
     counts = found.groupBy("item").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("root").alias("a"), F.col("item").alias("b")))

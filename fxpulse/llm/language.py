@@ -119,6 +119,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text") -
     The score is the best cosine's share of the sum of all languages' cosines
     (those below 0 count as 0), so it lies between 0 and 1. Texts that are null
     or have no letter, and all texts if no language was learned, get "und" and 0.
+    Columns of those two names are replaced.
     """
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 

@@ -135,7 +135,8 @@ def repeated_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) ->
 def dedup_lines(docs: DataFrame, least_chars: int = 30, percent: int = 80) -> DataFrame:
     """``docs`` without the lines of ``repeated_lines`` in ``text``, and with
     ``n_dropped``, the number of lines that went. All rows and other columns
-    stay; a document whose every line is a copy is left with an empty text."""
+    stay, but a column ``n_dropped`` that is there before is replaced; a document
+    whose every line is a copy is left with an empty text."""
     dropped = repeated_lines(docs, least_chars, percent).groupBy(F.col("doc_id").alias("_doc_id"))
     dropped = small_side(stage(dropped.agg(F.collect_set("line").alias("_lines"))))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))

@@ -116,7 +116,7 @@ def good_patterns(counts: dict[str, int], threshold: float = 0.5, rounds: int =
 def judge_quality(docs: DataFrame, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Add ``measures`` (see ``measure_text``), ``votes`` and ``good``.
 
-    All rows and columns stay. An empty or null text gets the votes of a text
+    All rows and columns stay, but columns of those three names are replaced. An empty or null text gets the votes of a text
     without flaws; whoever wants a least length sets it on ``measures``.
     """
     judged = docs.withColumn("measures", measures(F.col(text).cast("string")))

@@ -126,7 +126,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = CREDENTIALS + MARKED
 
     Offsets count characters, the end is exclusive; ``rule`` is the rule's
     number. Matches of one rule don't overlap, those of different rules may.
-    Whole texts are searched; null and empty ones give an empty array.
+    Whole texts are searched; null and empty ones give an empty array. A column
+    ``secrets`` that is there before is replaced.
     """
     clauses = [required_strings(x.pattern) for x in rules]
     wanted = {t for clause in clauses for strings in clause for x in strings for t in trigrams(x)}

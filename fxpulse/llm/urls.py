@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from fxpulse.llm.common import small_side, stage
 
-#: 64-bit words of the filter: 128 KB, under 2% false positives up to 100,000 addresses.
-FILTER_WORDS = 16_384
+#: Addresses for each 64-bit word of the filter: under 2% false positives.
+WORD_ADDRESSES = 6
+#: Most words, 8 MB. Lists of over 6 million addresses let more pages through to the exact join.
+MOST_WORDS = 1 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,22 +52,27 @@ def canonical_url(url: Column) -> Column:
     )
 
 
-def _place(address: Column) -> tuple[Column, Column]:
-    """Word of the filter and the four bits in it for an address."""
+def filter_words(addresses: int) -> int:
+    """Words of a filter for so many addresses."""
+    return min(max(-(-addresses // WORD_ADDRESSES), 1), MOST_WORDS)
+
+
+def _place(address: Column, words: int) -> tuple[Column, Column]:
+    """Word of a filter of ``words`` and the four bits in it for an address."""
     bits = F.xxhash64(address, F.lit(1))
     mask = F.lit(0).cast("long")
     for k in range(4):
         bit = F.shiftrightunsigned(bits, 6 * k).bitwiseAND(F.lit(63)).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return F.pmod(F.xxhash64(address), F.lit(FILTER_WORDS)), mask
+    return F.pmod(F.xxhash64(address), F.lit(words)), mask
 
 
-def bloom_filter(addresses: DataFrame) -> Column:
-    """The filter of the column ``address`` as an array of words."""
-    word, mask = _place(F.col("address"))
-    words = addresses.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask"))
-    every = addresses.sparkSession.range(FILTER_WORDS).withColumnRenamed("id", "word")
-    every = every.join(words, "word", "left").select(F.struct("word", F.coalesce("mask", F.lit(0)).alias("mask")).alias("x"))
+def bloom_filter(addresses: DataFrame, words: int) -> Column:
+    """The filter of the column ``address`` as an array of ``words`` words."""
+    word, mask = _place(F.col("address"), words)
+    filled = addresses.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask"))
+    every = addresses.sparkSession.range(words).withColumnRenamed("id", "word")
+    every = every.join(filled, "word", "left").select(F.struct("word", F.coalesce("mask", F.lit(0)).alias("mask")).alias("x"))
     return every.agg(F.sort_array(F.collect_list("x"))["mask"].alias("words")).scalar()
 
 
@@ -75,7 +82,8 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], listed: DataFrame) -> Da
 
     The rule with the longest host and path that fits decides; ``rule`` is that
     text, or null. Without one, the url is blocked if its canonical form is
-    among ``address`` in ``listed``, else allowed. All rows stay.
+    among ``address`` in ``listed``, else allowed. All rows stay. Columns of
+    those four names are replaced.
     """
     host, path = url_parts(F.col("url"))
     ordered = sorted(rules, key=lambda r: -len(r.host + r.path))
@@ -85,8 +93,9 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], listed: DataFrame) -> Da
     ruled = F.coalesce(*[F.when(fit, r.verdict) for fit, r in zip(fits, ordered)], F.lit(None).cast("string"))
 
     listed = stage(listed.select("address").where("address <> ''").distinct())
-    word, mask = _place(F.col("_address"))
-    possible = F.get(bloom_filter(listed), word.cast("int")).bitwiseAND(mask) == mask
+    words = filter_words(listed.count())
+    word, mask = _place(F.col("_address"), words)
+    possible = F.get(bloom_filter(listed, words), word.cast("int")).bitwiseAND(mask) == mask
     judged = (
         pages.withColumns({"host": host, "path": path, "_address": canonical_url(F.col("url"))})
         .withColumns({"rule": rule, "verdict": ruled})
