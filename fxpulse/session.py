@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "fxpulse") -> SparkSession:
     """A session with the settings the operators assume (UTC, AQE, no UI)."""
     spark = (
@@ -26,7 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and accept repeated JSON keys.
+    """Pin the session time zone to UTC, accept repeated JSON keys, and keep the
+    state of streams on disk unless the session names another store.
 
     Tick times are instants and rate audit times hold UTC wall time; minute
     buckets, calendar days and zone-less timestamp text are all read in UTC.
@@ -34,6 +39,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # As other JSON readers do, take the last value of a repeated key.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # By default all of a stream's state lies on the executors' heaps.
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ON_DISK)
     return spark
 
 
