@@ -1,6 +1,7 @@
 """Recovery of rejected ticks, the enriched table's rebuild and freshness."""
 
 import datetime as dt
+import glob
 import tempfile
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pytest
 from fxpulse.operators.health import stream_service_levels
 from fxpulse.operators.tick_queries import freshness_pulse, ops_timeline, recent_tick_count, stale_stream_coins
 from fxpulse.plans import reports, sql, stored_ticks
+from fxpulse.sources.table_set import TableSet
 from tests.compare import rows_of_duck, rows_of_spark, same_rows
 from tests.conftest import tables_dir
 
@@ -121,3 +123,18 @@ def test_service_of_quiet_days_and_failed_writes(spark):
     assert got["BTC", 15] == pytest.approx((3, 300 / 960, 200 / 3, 1))
     assert got["BTC", 16] == (0, 0.0, None, 0)
     assert got["ETH", 17] == pytest.approx((1, 100 / 481, 0, 1))
+
+
+def test_a_large_day_is_written_by_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    root = tempfile.mkdtemp(prefix="/tmp/run-")
+    tables = TableSet(spark, root, {"a": "n long, day int"}, {"a": "day"})
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id AS n", "1 AS day")
+    spark.conf.set(size, "100k")
+    try:
+        tables.write({"a": rows})
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{root}/a/batch=0/day=1/*.parquet")) > 1
+    assert tables.read("a").distinct().count() == 200_000
