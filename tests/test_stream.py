@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fxpulse.operators.rolling import trailing_mean_arrival_buffer
 from fxpulse.operators.tick_queries import latest_ticks, recent_tick_count
 from fxpulse.operators.ticks import raw_tick_rows, validate_ticks
-from fxpulse.sources.tick_feed import decode_tick_feed
+from fxpulse.sources.tick_feed import decode_messages, decode_tick_feed
 from fxpulse.streaming.tick_stream import read_tick_stream, replay_topic, run_tick_pipeline_to_end, tick_tables
 from tests.conftest import tables_dir
 
@@ -163,3 +163,10 @@ def test_messages_without_a_broker_time_are_replayed(spark):
     rows[3] = (*rows[3][:at], None, *rows[3][at + 1 :])
     stored = replay_topic(spark, spark.createDataFrame(rows, TOPIC), work, batch_rows=2)
     assert sorted(r.kafka_offset for r in stored.collect()) == list(range(6))
+
+
+def test_messages_are_parsed_once_for_accepted_ticks(spark):
+    ticks = raw_tick_rows(validate_ticks(decode_messages(spark.createDataFrame([_message(0, 0, 100)], TOPIC))))
+    plan = ticks._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
+    assert ticks.count() == 1
