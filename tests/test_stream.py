@@ -170,3 +170,13 @@ def test_messages_are_parsed_once_for_accepted_ticks(spark):
     plan = ticks._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
     assert ticks.count() == 1
+
+
+def test_a_replay_deals_its_topic_once_and_drops_copies(spark):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    rows = [_message(i, i, 100 + i) for i in range(6)]
+    stored = replay_topic(spark, spark.createDataFrame([*rows, rows[2], rows[5]], TOPIC), work, batch_rows=3)
+    assert sorted(r.kafka_offset for r in stored.collect()) == list(range(6))
+    assert spark.read.parquet(f"{work}/topic").count() == 8
+    # Only the trailing mean keeps state, not the offsets of all messages.
+    assert os.listdir(f"{work}/checkpoints/enriched/state") == ["0"]
