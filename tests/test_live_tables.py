@@ -135,3 +135,18 @@ def test_tables_of_an_empty_topic(spark):
     tables = replay_into_tables(spark, spark.createDataFrame([], TOPIC), tempfile.mkdtemp(prefix="/tmp/run-"))
     assert live_cards(tables).count() == 0
     assert live_tables(spark, tempfile.mkdtemp(prefix="/tmp/run-")).read("candles").count() == 0
+
+
+@pytest.mark.parametrize("name", ["tick_rows"])
+def test_tables_are_written_without_the_state_of_the_stream(spark, monkeypatch, name):
+    plans, write = [], TableSet.write
+
+    def noted(self, tables, *args, **kwargs):
+        plans.append(tables[name]._jdf.queryExecution().toString())
+        return write(self, tables, *args, **kwargs)
+
+    monkeypatch.setattr(TableSet, "write", noted)
+    value = '{"coin": "BTC", "price_usd": 1, "pair": "BTC/USD", "timestamp": "2024-01-15T08:00:00"}'  # made up for the test
+    topic = spark.createDataFrame([(0, 0, "BTC", value, None, "prices")], TOPIC)
+    replay_into_tables(spark, topic, tempfile.mkdtemp(prefix="/tmp/run-"))
+    assert plans and not [x for x in plans if "InMemoryRelation" in x or "WithState" in x]
