@@ -137,7 +137,7 @@ def test_tables_of_an_empty_topic(spark):
     assert live_tables(spark, tempfile.mkdtemp(prefix="/tmp/run-")).read("candles").count() == 0
 
 
-@pytest.mark.parametrize("name", ["tick_rows", "candles"])
+@pytest.mark.parametrize("name", ["tick_rows", "candles", "alert_slots"])
 def test_tables_are_written_without_the_state_of_the_stream(spark, monkeypatch, name):
     plans, write = [], TableSet.write
 
