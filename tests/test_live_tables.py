@@ -6,6 +6,7 @@ import random
 import tempfile
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -150,3 +151,16 @@ def test_tables_are_written_without_the_state_of_the_stream(spark, monkeypatch,
     topic = spark.createDataFrame([(0, 0, "BTC", value, None, "prices")], TOPIC)
     replay_into_tables(spark, topic, tempfile.mkdtemp(prefix="/tmp/run-"))
     assert plans and not [x for x in plans if "InMemoryRelation" in x or "WithState" in x]
+
+
+def test_tasks_follow_the_batch_not_the_session(spark):
+    """A replay's state has as many parts as its batches need."""
+    name, folder = "spark.sql.shuffle.partitions", tempfile.mkdtemp(prefix="/tmp/run-")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "9")
+    try:
+        replay_into_tables(spark, spark.createDataFrame(topic_rows(), TOPIC), folder, 400_000)
+        assert spark.conf.get(name) == "9"
+    finally:
+        spark.conf.set(name, before)
+    assert len([x for x in Path(folder, "live/state/0").iterdir() if x.name.isdigit()]) == 2
