@@ -9,10 +9,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fxpulse.operators.alerts import price_alerts
 from fxpulse.operators.candles import finished_candles
 from fxpulse.operators.tick_queries import latest_ticks
+from fxpulse.plans.reports import tick_price_alerts
+from fxpulse.session import shared_dir
 from fxpulse.sources.table_set import WHOLE, TableSet
 from fxpulse.streaming.live_tables import live_cards, live_tables, replay_into_tables
 
@@ -164,3 +167,18 @@ def test_tasks_follow_the_batch_not_the_session(spark):
     finally:
         spark.conf.set(name, before)
     assert len([x for x in Path(folder, "live/state/0").iterdir() if x.name.isdigit()]) == 2
+
+
+def test_alerts_need_few_tasks_in_a_large_session(spark):
+    """One micro-batch's state has far fewer parts than a session for a large topic."""
+    name, folder = "spark.sql.shuffle.partitions", tempfile.mkdtemp(prefix="/tmp/run-")
+    spark.createDataFrame(topic_rows(), TOPIC).write.parquet(f"{folder}/tick_feed.parquet")
+    states = lambda: set(Path(shared_dir(spark).removeprefix("file:")).glob("fxpulse-live-tables-*/live/state/0"))
+    before, old = spark.conf.get(name), states()
+    spark.conf.set(name, "60")
+    try:
+        assert tick_price_alerts(spark, folder).agg(F.sum("ticks")).first()[0] > 0
+    finally:
+        spark.conf.set(name, before)
+    (state,) = states() - old
+    assert len([x for x in state.iterdir() if x.name.isdigit()]) <= 25
