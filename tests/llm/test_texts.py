@@ -3,17 +3,21 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fxpulse.llm.common import stage, stage_large
 from fxpulse.llm.components import connected_components
 from fxpulse.llm.documents_dedup import near_duplicate_documents, shingle_set
 from fxpulse.llm.embedding_dedup import near_duplicate_vectors
 from fxpulse.llm.language import identify_language, learn_profiles
-from fxpulse.llm.line_dedup import dedup_lines
+from fxpulse.llm.line_dedup import dedup_lines, shingle_sets
 from fxpulse.llm.mixing import mix_sources
+from fxpulse.llm.near_copies import FEW, _possible_members
 from fxpulse.llm.packing import best_fit_decreasing, pack_pieces, token_pieces
 from fxpulse.llm.quality import judge_quality, measure_text
 from fxpulse.llm.secrets import CREDENTIALS, find_secrets, required_strings
@@ -157,6 +161,39 @@ def test_repeated_lines_go_once(spark):
     assert [r.text for r in rows.orderBy("doc_id").collect()] == [texts[0], "", "and a line that nothing else looks like, 42", None, "", ""]
 
 
+def test_finished_steps_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: disk.getAllFiles().size()
+    counted = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    for step in (stage, stage_large):
+        before = held()
+        step(counted)
+        until = time.time() + 10
+        while held() > before and time.time() < until:  # deleted in the background
+            time.sleep(0.1)
+        assert held() <= before
+
+
+def test_items_without_possible_partners_are_passed_over():
+    sketches = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 400)
+    # Under key 1 two near copies and a stranger, under key 2 strangers, under key 3 too many to hold against each other.
+    rows = [(1, 30, sketches[0]), (1, 10, sketches[1]), (1, 20, sketches[0] ^ 5), (2, 10, sketches[2]), (2, 11, sketches[3])]
+    rows += [(3, 1000 - i, x) for i, x in enumerate(sketches[:FEW + 1])]
+    expected = [(1, 30, 20), (1, 20, 20)] + [(3, 1000 - i, 1000 - FEW) for i in range(FEW + 1)]
+    for size in (1, 2, 7, 1000):
+        batches = [pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows[i : i + size])], ["key", "item", "sketch"]) for i in range(0, len(rows), size)]
+        found = [tuple(r.values()) for b in _possible_members(iter(batches), 0.5) for r in b.to_pylist()]
+        assert found == expected
+
+
+def test_shingles_of_many_lines_stay_apart():
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("ab é漢", k=rng.choice([4, 5, 40, 3000]))) for _ in range(300)]
+    for line, found in zip(lines, shingle_sets(lines), strict=True):
+        assert found.tolist() == shingle_sets([line])[0].tolist()
+        assert len(found) == len({line[i : i + 4] for i in range(len(line) - 3)})
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["Home\n\nAbout us 1", "Home\n \n\nAbout us 2\nHome", "x", "\n \nx"]
     rows = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
