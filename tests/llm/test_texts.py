@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fxpulse.llm.common import stage, stage_large
+from fxpulse.llm.common import TEXT_MB, releasing, stage, stage_large
 from fxpulse.llm.components import connected_components
 from fxpulse.llm.documents_dedup import near_duplicate_documents, shingle_set
 from fxpulse.llm.embedding_dedup import near_duplicate_vectors
@@ -174,6 +174,43 @@ def test_finished_steps_leave_no_shuffle_files(spark):
         assert held() <= before
 
 
+def test_long_texts_go_to_python_a_few_at_a_time(spark):
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("x"), 50_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None)
+    for step in (stage, stage_large):
+        found = step(texts.mapInArrow(sizes, "rows long, bytes long"), TEXT_MB).collect()
+        assert sum(r.rows for r in found) == 400
+        assert max(r.bytes for r in found) < (TEXT_MB + 1) << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == limit
+
+
+def test_finished_tasks_keep_no_spare_memory():
+    pool = pa.default_memory_pool()
+    held = []
+
+    def doubled(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_pylist() * 2)], ["x"])
+
+    class Pool:
+        def release_unused(self):
+            held.append(len(rows))
+            pool.release_unused()
+
+    rows = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pa, "default_memory_pool", Pool)
+        for batch in releasing(doubled)(iter([pa.RecordBatch.from_pydict({"x": [i]}) for i in range(3)])):
+            rows += batch.column(0).to_pylist()
+    assert rows == [0, 0, 1, 1, 2, 2]
+    assert held == [6]  # once, after the last row
+
+
 def test_items_without_possible_partners_are_passed_over():
     sketches = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 400)
     # Under key 1 two near copies and a stranger, under key 2 strangers, under key 3 too many to hold against each other.
